@@ -138,3 +138,16 @@ def same_name_people(profiles: DataFrame) -> DataFrame:
         .agg(F.countDistinct("id").alias("n_ids"))
         .filter(F.col("n_ids") >= 2)
     )
+
+
+def late_lines_report(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per landing file: lines, blank lines, lines arriving more than
+    ``late_after_seconds`` after they were sent, and the longest delay in
+    whole seconds (rounded down)."""
+    delay_us = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("line").rlike(r"^\s*$")).alias("n_blank"),
+        F.count_if(delay_us > F.lit(late_after_seconds * 1_000_000)).alias("n_late"),
+        F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_s"),
+    )

@@ -159,3 +159,17 @@ SAME_NAME_PEOPLE_SQL = """SELECT profile.firstName AS firstName, profile.lastNam
        count(DISTINCT id) AS n_ids
 FROM profiles WHERE id IS NOT NULL AND profile IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT id) >= 2"""
+
+
+def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines, blank lines, late lines and the longest delay."""
+    from careerlens.sources.tables import load_profile_lines
+
+    return qa.late_lines_report(load_profile_lines(spark, tables_dir))
+
+
+LATE_LINES_REPORT_SQL = """SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE regexp_matches(line, '^\\s*$')) AS n_blank,
+       count(*) FILTER (WHERE arrived_at > sent_at + INTERVAL 1 HOUR) AS n_late,
+       CAST(max(floor((epoch_us(arrived_at) - epoch_us(sent_at)) / 1000000)) AS BIGINT) AS max_delay_s
+FROM profile_lines GROUP BY file_name"""
