@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from careerlens.schema import PROFILE_SCHEMA
 
-# Reader options that give the permissive behaviour explicitly.
-_READ_OPTIONS = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd"}
+# Reader options: permissive mode, stated explicitly.  The date format is
+# left at Spark's default (yyyy-MM-dd with its lenient fallback), exactly as
+# a plain schema-driven read behaves.
+_READ_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def read_profiles_json(spark: SparkSession, path: str | list[str],
