@@ -204,12 +204,43 @@ def salary_change_between_jobs(jobs: DataFrame) -> DataFrame:
     return pairs.withColumn("change", F.col("to_salary") - F.col("from_salary"))
 
 
+def weighted_moves(jobs: DataFrame) -> DataFrame:
+    """(id, from_title, to_title, n): title moves per person, weighted.
+
+    A move pairs a job with a job on the person's next later distinct
+    start date, both titles non-null.  ``n`` is the number of such job
+    pairs, computed as the product of per-(person, date, title) counts, so
+    jobs tied on a start date are never expanded into individual pairs.
+    A person with many jobs on one date (such as the shared placeholder
+    id) therefore costs one row per distinct title pair, not per job pair.
+    """
+    dated = jobs.filter(F.col("fromDate").isNotNull())
+    dates = dated.select("id", "fromDate").distinct()
+    w = Window.partitionBy("id").orderBy("fromDate")
+    steps = dates.select("id", "fromDate", F.lead("fromDate").over(w).alias("next_date")).filter(
+        F.col("next_date").isNotNull())
+    per_title = (
+        dated.filter(F.col("title").isNotNull())
+        .groupBy("id", "fromDate", "title")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    src = per_title.select("id", "fromDate", F.col("title").alias("from_title"), F.col("n").alias("n_from"))
+    dst = per_title.select(F.col("id").alias("__id"), F.col("fromDate").alias("to_date"),
+                           F.col("title").alias("to_title"), F.col("n").alias("n_to"))
+    linked = src.join(
+        steps, src["id"].eqNullSafe(steps["id"]) & (src["fromDate"] == steps["fromDate"])
+    ).select(src["id"], "from_title", "n_from", "next_date")
+    moves = linked.join(
+        dst, linked["id"].eqNullSafe(dst["__id"]) & (linked["next_date"] == dst["to_date"])
+    ).select("id", "from_title", "to_title", (F.col("n_from") * F.col("n_to")).alias("n"))
+    return moves.groupBy("id", "from_title", "to_title").agg(F.sum("n").cast("long").alias("n"))
+
+
 def title_transitions(jobs: DataFrame) -> DataFrame:
     """Moves between titles: (from_title, to_title) with the number of
     moves and of distinct people (the null-id person counts once)."""
-    moves = next_job_pairs(jobs).filter(F.col("from_title").isNotNull() & F.col("to_title").isNotNull())
-    return moves.groupBy("from_title", "to_title").agg(
-        F.count(F.lit(1)).alias("n_moves"),
+    return weighted_moves(jobs).groupBy("from_title", "to_title").agg(
+        F.sum("n").cast("long").alias("n_moves"),
         (F.countDistinct("id") + F.max(F.col("id").isNull().cast("int"))).cast("long").alias("n_people"),
     )
 
@@ -228,6 +259,7 @@ __all__ = [
     "next_job_pairs",
     "salary_change_between_jobs",
     "title_transitions",
+    "weighted_moves",
     "top_current_earner",
     "top_salaries",
     "working_by_current_title",

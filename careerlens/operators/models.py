@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlens.operators.history import next_job_pairs
+from careerlens.operators.history import weighted_moves
 
 MIN_SALARY = 1_000
 MAX_SALARY = 10_000_000
@@ -138,8 +138,8 @@ def next_title_table(moves: DataFrame, smoothing: float = 50.0) -> DataFrame:
     is always a candidate.  Ties go to the least title.  All tables are
     bounded by the title vocabulary.
     """
-    counts = moves.groupBy("from_title", "to_title").agg(F.count(F.lit(1)).alias("n"))
-    targets = moves.groupBy("to_title").agg(F.count(F.lit(1)).alias("t"))
+    counts = moves.groupBy("from_title", "to_title").agg(F.sum("n").alias("n"))
+    targets = moves.groupBy("to_title").agg(F.sum("n").alias("t"))
     total = targets.agg(F.sum("t")).scalar()
     prior = targets.select("to_title", (F.col("t") / total).alias("prior"))
     top = targets.orderBy(F.col("t").desc(), "to_title").limit(1).select("to_title").scalar()
@@ -158,18 +158,20 @@ def next_title_table(moves: DataFrame, smoothing: float = 50.0) -> DataFrame:
 
 
 def title_moves(jobs: DataFrame) -> DataFrame:
-    """Moves between non-null titles (see
-    :func:`careerlens.operators.history.next_job_pairs`)."""
-    return next_job_pairs(jobs).filter(F.col("from_title").isNotNull() & F.col("to_title").isNotNull())
+    """Weighted moves between non-null titles (see
+    :func:`careerlens.operators.history.weighted_moves`)."""
+    return weighted_moves(jobs)
 
 
 def _accuracy(table: DataFrame, moves: DataFrame, fallback: str) -> DataFrame:
     scored = moves.join(table, "from_title", "left").withColumn(
         "predicted_title", F.coalesce("predicted_title", F.lit(fallback)))
+    n = F.col("n")
     return scored.agg(
-        F.count(F.lit(1)).alias("n_holdout"),
-        F.avg((F.col("predicted_title") == F.col("to_title")).cast("double")).alias("model_accuracy"),
-        F.avg((F.col("to_title") == fallback).cast("double")).alias("baseline_accuracy"),
+        F.sum(n).alias("n_holdout"),
+        (F.sum(F.when(F.col("predicted_title") == F.col("to_title"), n).otherwise(0)) / F.sum(n))
+        .alias("model_accuracy"),
+        (F.sum(F.when(F.col("to_title") == fallback, n).otherwise(0)) / F.sum(n)).alias("baseline_accuracy"),
     )
 
 
@@ -200,7 +202,7 @@ def fit_next_title(jobs: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tup
 
 
 def _top_target(moves: DataFrame) -> str:
-    row = moves.groupBy("to_title").agg(F.count(F.lit(1)).alias("n")).orderBy(
+    row = moves.groupBy("to_title").agg(F.sum("n").alias("n")).orderBy(
         F.col("n").desc(), "to_title").first()
     return row["to_title"] if row else ""
 

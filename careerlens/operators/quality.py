@@ -52,17 +52,20 @@ def duplicate_profile_ids(profiles: DataFrame) -> DataFrame:
     """Non-null ids in two or more records, with how many distinct whole
     profiles and (firstName, lastName) spellings they carry.
 
-    Values are wrapped in a struct so a null profile or null names count
-    as one distinct value (null equal to null).  Spark pre-aggregates the
-    distinct counts on (id, value), so a hot id is deduplicated across
-    many tasks before its final count.
+    Whole profiles are compared through a SHA-256 digest of their JSON
+    text, so the distinct-count shuffle carries 32 bytes per record instead
+    of the full history; values are wrapped in a struct first so a null
+    profile or null names count as one distinct value (null equal to
+    null).  Spark pre-aggregates the distinct counts on (id, value), so a
+    hot id is deduplicated across many tasks before its final count.
     """
+    digest = F.sha2(F.to_json(F.struct(F.col("profile"))), 256)
     return (
         profiles.filter(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
-            F.countDistinct(F.struct(F.col("profile"))).alias("n_distinct"),
+            F.countDistinct(digest).alias("n_distinct"),
             F.countDistinct(
                 F.struct(F.col("profile.firstName").alias("f"), F.col("profile.lastName").alias("l"))
             ).alias("n_spellings"),
