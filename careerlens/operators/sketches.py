@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviations.  The error bound a report
-# promises should be several standard deviations wide.
+# HyperLogLog++ relative standard deviations.  Spark sizes the sketch as
+# 2^p registers with p = ceil(2 * log2(1.106 / rsd)); the error bound a
+# report promises should be several standard deviations wide.
+# rsd 0.01 -> p = 14, true rsd 0.8%: a 5% bound is about 6 deviations.
 RSD_TITLES = 0.01
-RSD_PEOPLE = 0.004
+# rsd 0.0065 -> p = 15, true rsd 0.57%: a 2% bound is about 3.5
+# deviations, at a quarter of the memory of p = 17.
+RSD_PEOPLE = 0.0065
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -23,6 +23,7 @@ from careerlens.operators import popularity as pop
 from careerlens.operators import quality as qa
 from careerlens.operators import salary as sal
 from careerlens.operators.flatten import flatten_jobs
+from careerlens.session import path_exists
 from careerlens.sources.json_lines import read_profiles_json
 from careerlens.sources.tables import load_job_rows, load_profiles
 from careerlens.sources.year_parquet import write_by_year
@@ -96,6 +97,9 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
     returns the headline row and the answers.  With ``show`` the schemas
     and ten-row previews are printed as the job runs.
     """
+    if path_exists(spark, output_path):
+        # Fail before any work, not after computing every answer.
+        raise FileExistsError(f"output path already exists: {output_path}")
     profiles = read_profiles_json(spark, input_path)
     jobs = flatten_jobs(profiles).persist(storage_level)
     try:

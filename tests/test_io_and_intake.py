@@ -159,3 +159,12 @@ def test_written_outputs_match_sources(spark, sf001, scratch):
     assert multiset(exported.collect()) == multiset(want)
     back = intake.write_profiles_json(spark, sf001, os.path.join(scratch, "json"))
     assert multiset(back.collect()) == multiset(con.sql("SELECT id, profile FROM profiles").fetchall())
+
+
+def test_apply_intake_writes_new_version(spark, scratch):
+    store = profiles_df(spark, [("a", "Old", "Z", [job("T", salary=1)]), ("b", "Keep", "Z", [])])
+    lines = _lines(spark, [(1, _rec("a", "New", 3)), (2, _rec(PLACEHOLDER_ID, "Anon", 1)), (3, "{oops")])
+    counts = intake.apply_intake(spark, store, lines, os.path.join(scratch, "v2"), os.path.join(scratch, "q"))
+    assert counts == {"valid": 2, "rejected": 1, "placeholder_skipped": 1, "replaced_ids": 1}
+    new = intake.read_store(spark, os.path.join(scratch, "v2"))
+    assert sorted((r.id, r.profile.firstName) for r in new.collect()) == [("a", "New"), ("b", "Keep")]
