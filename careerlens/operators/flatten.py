@@ -91,16 +91,8 @@ def nest_job_rows(jobs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_in_order(profiles: DataFrame) -> DataFrame:
-    """Flat jobs with ``pos``, the element's 0-based place in its history."""
-    return profiles.select(
-        *_person_columns(profiles), F.posexplode("profile.jobHistory").alias("pos", "job")
-    ).select("id", "firstName", "lastName", "pos", *[F.col(f"job.{f}").alias(f) for f in JOB_FIELDS])
-
-
 __all__ = [
     "explode_job_structs",
-    "flatten_in_order",
     "flatten_jobs",
     "nest_job_rows",
     "with_start_year",

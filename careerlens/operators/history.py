@@ -264,3 +264,20 @@ __all__ = [
     "top_salaries",
     "working_by_current_title",
 ]
+
+
+def tenure_by_title(jobs: DataFrame) -> DataFrame:
+    """Per non-null title, over ended jobs with both dates and an end not
+    before the start: the number of such jobs and the mean, shortest and
+    longest duration in days.  Open jobs are left out (their length is not
+    known yet)."""
+    ended = jobs.filter(
+        F.col("title").isNotNull() & F.col("fromDate").isNotNull() & F.col("toDate").isNotNull()
+        & (F.col("toDate") >= F.col("fromDate"))
+    ).withColumn("days", F.datediff("toDate", "fromDate"))
+    return ended.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_ended"),
+        F.avg("days").alias("avg_days"),
+        F.min("days").cast("long").alias("min_days"),
+        F.max("days").cast("long").alias("max_days"),
+    )

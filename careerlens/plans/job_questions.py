@@ -390,3 +390,17 @@ FROM profiles p, UNNEST(p.profile.jobHistory) AS u(j)
 WHERE u.j IS NOT NULL AND u.j.toDate IS NULL
 GROUP BY p.id HAVING count(*) >= 2"""
 
+
+
+def tenure_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ended jobs of each title lasted, in days."""
+    return hi.tenure_by_title(jobs(spark, tables_dir, ["title", "fromDate", "toDate"], person=False))
+
+
+TENURE_BY_TITLE_SQL = JOBS_CTE + """SELECT title, count(*) AS n_ended,
+       avg(toDate - fromDate)::DOUBLE AS avg_days,
+       CAST(min(toDate - fromDate) AS BIGINT) AS min_days,
+       CAST(max(toDate - fromDate) AS BIGINT) AS max_days
+FROM jobs
+WHERE title IS NOT NULL AND fromDate IS NOT NULL AND toDate IS NOT NULL AND toDate >= fromDate
+GROUP BY title"""
