@@ -213,6 +213,9 @@ def weighted_moves(jobs: DataFrame) -> DataFrame:
     jobs tied on a start date are never expanded into individual pairs.
     A person with many jobs on one date (such as the shared placeholder
     id) therefore costs one row per distinct title pair, not per job pair.
+    Only the person's distinct dates pass through the ordering window; the
+    title counts meet through joins on (id, date), which spread even a hot
+    id's work over many tasks.
     """
     dated = jobs.filter(F.col("fromDate").isNotNull())
     dates = dated.select("id", "fromDate").distinct()
