@@ -38,8 +38,23 @@ def currently_working(jobs: DataFrame) -> DataFrame:
 
 
 def currently_working_count(jobs: DataFrame) -> DataFrame:
-    """One row: ``n_working``, the number of people currently working."""
-    return currently_working(jobs).agg(F.count(F.lit(1)).alias("n_working"))
+    """One row: ``n_working``, the number of people currently working.
+
+    Counts exactly the rows :func:`currently_working` returns (a person
+    works when one of their latest-started jobs is open) without ranking
+    any rows: per person, the latest start and the latest start of an
+    open job are fixed-width aggregates, so the plan is a hash aggregate
+    with a map-side partial step -- no sort, and a hot id is reduced to one
+    row per map task.
+    """
+    per_person = jobs.groupBy("id").agg(
+        F.max("fromDate").alias("latest"),
+        F.max(F.when(F.col("toDate").isNull(), F.col("fromDate"))).alias("latest_open"),
+        F.count_if(F.col("toDate").isNull() & F.col("fromDate").isNull()).alias("open_undated"),
+    )
+    working = (F.col("latest").isNotNull() & (F.col("latest_open") == F.col("latest"))) | (
+        F.col("latest").isNull() & (F.col("open_undated") > 0))
+    return per_person.agg(F.count_if(working).alias("n_working"))
 
 
 def latest_job_listing(jobs: DataFrame, top_k: int = 10) -> DataFrame:

@@ -166,3 +166,9 @@ def test_top_k_values_are_fixed(spark, sf001, con):
         p.profile.lastName AS lastName FROM profiles p, UNNEST(p.profile.jobHistory) AS u(j))
         ORDER BY lastName DESC NULLS LAST LIMIT 10""").fetchall()]
     assert names == want_names
+
+
+def test_working_count_equals_working_rows(spark, sf001):
+    for tables in (sf001, sf001.replace("sf0.01", "odd")):
+        rows = jq.currently_working(spark, tables).count()
+        assert jq.currently_working_count(spark, tables).first()["n_working"] == rows
