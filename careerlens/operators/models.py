@@ -94,7 +94,9 @@ class SalaryModelResult:
 
 
 def median_abs_rel_error(pred: DataFrame, pred_col: str) -> Column:
-    return F.percentile(F.abs(F.col(pred_col) - F.col("salary")) / F.col("salary"), 0.5)
+    """Median of |prediction - salary| / salary, from a quantile sketch
+    (rank error below 0.01%), so the hold-out size does not matter."""
+    return F.percentile_approx(F.abs(F.col(pred_col) - F.col("salary")) / F.col("salary"), 0.5, 10_000)
 
 
 def fit_salary_model(features: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> SalaryModelResult:
