@@ -43,9 +43,16 @@ def record_tokens(records: DataFrame) -> DataFrame:
     return jobs.select("rec", token.alias("token")).distinct()
 
 
-def match_pairs(records: DataFrame, min_overlap: float = 0.5, min_shared: int = 2) -> DataFrame:
+def record_names(records: DataFrame) -> DataFrame:
+    """(rec, id, firstName, lastName), one row per distinct record.  Only
+    these small columns are deduplicated, never the job histories."""
+    return records.select(
+        "rec", "id", F.col("profile.firstName").alias("firstName"), F.col("profile.lastName").alias("lastName")
+    ).dropDuplicates(["rec"])
+
+
+def match_pairs(tokens: DataFrame, names: DataFrame, min_overlap: float = 0.5, min_shared: int = 2) -> DataFrame:
     """Record pairs (rec_a < rec_b) judged to be the same person."""
-    tokens = record_tokens(records)
     sizes = tokens.groupBy("rec").agg(F.count(F.lit(1)).alias("n_tok"))
     shared = (
         tokens.alias("a").join(tokens.alias("b"), "token")
@@ -53,7 +60,7 @@ def match_pairs(records: DataFrame, min_overlap: float = 0.5, min_shared: int =
         .groupBy(F.col("a.rec").alias("rec_a"), F.col("b.rec").alias("rec_b"))
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    first = records.select("rec", "id", _name(F.col("profile.firstName")).alias("first"))
+    first = names.select("rec", "id", _name(F.col("firstName")).alias("first"))
     fa = first.select(F.col("rec").alias("rec_a"), F.col("id").alias("id_a"), F.col("first").alias("fa"))
     fb = first.select(F.col("rec").alias("rec_b"), F.col("id").alias("id_b"), F.col("first").alias("fb"))
     sa = sizes.select(F.col("rec").alias("rec_a"), F.col("n_tok").alias("na"))
@@ -72,12 +79,12 @@ def resolve_people(profiles: DataFrame) -> DataFrame:
     """One row per distinct record: its id and names, the resolved person
     key (the least record key of its group) and the group's size in
     distinct records and distinct ids."""
-    records = record_keys(profiles).dropDuplicates(["rec"])
-    pairs = match_pairs(records)
+    records = record_keys(profiles)
+    names = record_names(records)
+    pairs = match_pairs(record_tokens(records), names)
     comps = connected_components(pairs.select(F.col("rec_a").alias("src"), F.col("rec_b").alias("dst")))
-    resolved = records.join(comps.select(F.col("node").alias("rec"), "component"), "rec", "left").select(
-        "rec", "id", F.col("profile.firstName").alias("firstName"), F.col("profile.lastName").alias("lastName"),
-        F.coalesce("component", "rec").alias("person"))
+    resolved = names.join(comps.select(F.col("node").alias("rec"), "component"), "rec", "left").select(
+        "rec", "id", "firstName", "lastName", F.coalesce("component", "rec").alias("person"))
     group = resolved.groupBy("person").agg(
         F.count(F.lit(1)).alias("n_records"), F.countDistinct("id").alias("n_ids"))
     return resolved.join(group, "person").select("rec", "id", "firstName", "lastName", "person", "n_records", "n_ids")
