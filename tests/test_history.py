@@ -172,3 +172,22 @@ def test_working_count_equals_working_rows(spark, sf001):
     for tables in (sf001, sf001.replace("sf0.01", "odd")):
         rows = jq.currently_working(spark, tables).count()
         assert jq.currently_working_count(spark, tables).first()["n_working"] == rows
+
+
+def test_empty_input_answers(spark):
+    empty = jobs_df(spark, [])
+    assert hi.currently_working_count(empty).first()["n_working"] == 0
+    assert hi.latest_job(empty).count() == 0
+    assert hi.top_salaries(empty).count() == 0
+    assert pop.popular_titles(empty).count() == 0
+
+
+def test_one_id_two_spellings_is_one_person(spark):
+    rows = [
+        ("1", "Ann", "Lee", "a", "l", 5, "2010-01-01", None),
+        ("1", "Anne", "Lee", "b", "l", 9, "2012-01-01", None),
+    ]
+    jobs = jobs_df(spark, rows)
+    latest = hi.latest_job(jobs).collect()
+    assert len(latest) == 1 and latest[0].firstName == "Anne"
+    assert hi.best_paid_job(jobs).count() == 1

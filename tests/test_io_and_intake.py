@@ -168,3 +168,13 @@ def test_apply_intake_writes_new_version(spark, scratch):
     assert counts == {"valid": 2, "rejected": 1, "placeholder_skipped": 1, "replaced_ids": 1}
     new = intake.read_store(spark, os.path.join(scratch, "v2"))
     assert sorted((r.id, r.profile.firstName) for r in new.collect()) == [("a", "New"), ("b", "Keep")]
+
+
+def test_intake_command_line(spark, scratch, capsys):
+    store = profiles_df(spark, [("a", "Old", "Z", [job("T", salary=1)])])
+    store.write.parquet(os.path.join(scratch, "store"))
+    _lines(spark, [(1, _rec("a", "New", 3)), (2, "   ")]).write.parquet(os.path.join(scratch, "lines"))
+    assert intake.main(["apply", os.path.join(scratch, "store"), os.path.join(scratch, "lines"),
+                        os.path.join(scratch, "v2"), os.path.join(scratch, "q")]) == 0
+    assert '"valid": 1' in capsys.readouterr().out
+    assert [r.profile.firstName for r in intake.read_store(spark, os.path.join(scratch, "v2")).collect()] == ["New"]
