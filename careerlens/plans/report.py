@@ -23,6 +23,7 @@ from careerlens.operators import popularity as pop
 from careerlens.operators import quality as qa
 from careerlens.operators import salary as sal
 from careerlens.operators.flatten import flatten_jobs
+from careerlens.schema import PROFILE_SCHEMA
 from careerlens.session import path_exists
 from careerlens.sources.json_lines import read_profiles_json
 from careerlens.sources.tables import load_job_rows, load_profiles
@@ -88,10 +89,12 @@ class ReportResult:
 
 def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
                        show: bool = True,
-                       storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> ReportResult:
+                       storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                       input_format: str = "json") -> ReportResult:
     """Run the whole batch job.
 
-    Reads ``input_path`` (a JSON Lines file or folder) with the fixed
+    Reads ``input_path`` (a JSON Lines file or folder, or with
+    ``input_format="parquet"`` a stored profile table) with the fixed
     schema, answers the standard questions, writes the best-paid jobs to
     ``output_path`` (one folder per start year; fails if it exists) and
     returns the headline row and the answers.  With ``show`` the schemas
@@ -100,7 +103,12 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
     if path_exists(spark, output_path):
         # Fail before any work, not after computing every answer.
         raise FileExistsError(f"output path already exists: {output_path}")
-    profiles = read_profiles_json(spark, input_path)
+    if input_format == "json":
+        profiles = read_profiles_json(spark, input_path)
+    elif input_format == "parquet":
+        profiles = spark.read.schema(PROFILE_SCHEMA).parquet(input_path)
+    else:
+        raise ValueError(f"unknown input format: {input_format}")
     jobs = flatten_jobs(profiles).persist(storage_level)
     try:
         answers = {
@@ -137,10 +145,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Profile analytics batch job")
     parser.add_argument("input_path", help="JSON Lines file or folder of profiles")
     parser.add_argument("output_path", help="new folder for the best-paid jobs by year")
+    parser.add_argument("--format", default="json", choices=["json", "parquet"],
+                        help="input format (default: JSON Lines)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    run_profile_report(spark, args.input_path, args.output_path)
+    run_profile_report(spark, args.input_path, args.output_path, input_format=args.format)
     return 0
 
 
