@@ -12,6 +12,8 @@ windows instead reduce each id to one row per map task before shuffling.
 
 from __future__ import annotations
 
+import argparse
+
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -24,7 +26,7 @@ from careerlens.operators import quality as qa
 from careerlens.operators import salary as sal
 from careerlens.operators.flatten import flatten_jobs
 from careerlens.schema import PROFILE_SCHEMA
-from careerlens.session import path_exists
+from careerlens.session import build_session, path_exists
 from careerlens.sources.json_lines import read_profiles_json
 from careerlens.sources.tables import load_job_rows, load_profiles
 from careerlens.sources.year_parquet import write_by_year
@@ -138,10 +140,6 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
 
 def main(argv: list[str] | None = None) -> int:
     """Command line: ``python -m careerlens.plans.report INPUT OUTPUT``."""
-    import argparse
-
-    from careerlens.session import build_session
-
     parser = argparse.ArgumentParser(description="Profile analytics batch job")
     parser.add_argument("input_path", help="JSON Lines file or folder of profiles")
     parser.add_argument("output_path", help="new folder for the best-paid jobs by year")
