@@ -299,3 +299,26 @@ def tenure_by_title(jobs: DataFrame) -> DataFrame:
         F.min("days").cast("long").alias("min_days"),
         F.max("days").cast("long").alias("max_days"),
     )
+
+
+def salary_growth_by_person(jobs: DataFrame) -> DataFrame:
+    """Pay progression per person over their dated, salaried jobs: the
+    salary of the earliest start (the lowest if several jobs start that
+    day) and of the latest start (the highest if several), and the growth
+    ``latest / first - 1`` (null unless the first salary is positive)."""
+    known = jobs.filter(F.col("salary").isNotNull() & F.col("fromDate").isNotNull())
+    per_person = known.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.min(F.struct("fromDate", "salary")).alias("first"),
+        F.max(F.struct("fromDate", "salary")).alias("latest"),
+    )
+    first, latest = F.col("first.salary"), F.col("latest.salary")
+    return per_person.select(
+        "id",
+        "n_jobs",
+        F.col("first.fromDate").alias("first_start"),
+        first.alias("first_salary"),
+        F.col("latest.fromDate").alias("latest_start"),
+        latest.alias("latest_salary"),
+        F.when(first > 0, latest.cast("double") / first.cast("double") - 1.0).alias("growth"),
+    )

@@ -404,3 +404,23 @@ TENURE_BY_TITLE_SQL = JOBS_CTE + """SELECT title, count(*) AS n_ended,
 FROM jobs
 WHERE title IS NOT NULL AND fromDate IS NOT NULL AND toDate IS NOT NULL AND toDate >= fromDate
 GROUP BY title"""
+
+
+def salary_growth_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest known salary per person and the growth between."""
+    return hi.salary_growth_by_person(jobs(spark, tables_dir, ["salary", "fromDate"]))
+
+
+SALARY_GROWTH_BY_PERSON_SQL = JOBS_CTE + """, k AS (
+    SELECT id, salary, fromDate FROM jobs WHERE salary IS NOT NULL AND fromDate IS NOT NULL
+), e AS (
+    SELECT id, count(*) AS n_jobs, min(fromDate) AS d0, max(fromDate) AS d1 FROM k GROUP BY id
+), s AS (
+    SELECT e.id, e.n_jobs, e.d0, e.d1,
+           (SELECT min(salary) FROM k WHERE k.id IS NOT DISTINCT FROM e.id AND k.fromDate = e.d0) AS s0,
+           (SELECT max(salary) FROM k WHERE k.id IS NOT DISTINCT FROM e.id AND k.fromDate = e.d1) AS s1
+    FROM e
+)
+SELECT id, n_jobs, d0 AS first_start, s0 AS first_salary, d1 AS latest_start, s1 AS latest_salary,
+       CASE WHEN s0 > 0 THEN s1::DOUBLE / s0::DOUBLE - 1.0 END AS growth
+FROM s"""
