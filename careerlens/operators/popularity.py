@@ -70,3 +70,20 @@ def jobs_started_by_month(jobs: DataFrame) -> DataFrame:
         .groupBy(month_start("fromDate").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_jobs"), F.countDistinct("id").alias("n_people"))
     )
+
+
+def title_share_by_location_year(jobs: DataFrame) -> DataFrame:
+    """Each title's share of the jobs started per location and start year.
+
+    Over jobs with a location, a title and a start date: ``n_jobs`` per
+    (location, year, title) and ``share`` = n_jobs / all such jobs of the
+    (location, year).  Totals come from a window over the pre-aggregated
+    counts, so each window partition holds one row per title.
+    """
+    counts = (
+        jobs.filter(F.col("location").isNotNull() & F.col("title").isNotNull() & F.col("fromDate").isNotNull())
+        .groupBy("location", F.year("fromDate").cast("int").alias("year"), "title")
+        .agg(F.count(F.lit(1)).alias("n_jobs"))
+    )
+    total = F.sum("n_jobs").over(Window.partitionBy("location", "year"))
+    return counts.withColumn("share", F.col("n_jobs") / total)

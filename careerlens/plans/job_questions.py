@@ -424,3 +424,17 @@ SALARY_GROWTH_BY_PERSON_SQL = JOBS_CTE + """, k AS (
 SELECT id, n_jobs, d0 AS first_start, s0 AS first_salary, d1 AS latest_start, s1 AS latest_salary,
        CASE WHEN s0 > 0 THEN s1::DOUBLE / s0::DOUBLE - 1.0 END AS growth
 FROM s"""
+
+
+def title_share_by_location_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each title among jobs started per location and year."""
+    return pop.title_share_by_location_year(
+        jobs(spark, tables_dir, ["title", "location", "fromDate"], person=False))
+
+
+TITLE_SHARE_BY_LOCATION_YEAR_SQL = JOBS_CTE + """SELECT location, CAST(year(fromDate) AS INTEGER) AS year, title,
+       count(*) AS n_jobs,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY location, year(fromDate)) AS share
+FROM jobs
+WHERE location IS NOT NULL AND title IS NOT NULL AND fromDate IS NOT NULL
+GROUP BY location, year(fromDate), title"""
