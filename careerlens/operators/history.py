@@ -322,3 +322,30 @@ def salary_growth_by_person(jobs: DataFrame) -> DataFrame:
         latest.alias("latest_salary"),
         F.when(first > 0, latest.cast("double") / first.cast("double") - 1.0).alias("growth"),
     )
+
+
+def job_gaps(jobs: DataFrame) -> DataFrame:
+    """Time between jobs per person.
+
+    For every ended job with a start date, the gap is the number of days
+    from its end to the person's next later distinct start date (negative
+    when the next job started before this one ended).  One row per person
+    with at least one such gap: the number of gaps, their mean and
+    longest, and how many are overlaps.  Each job is matched to the next
+    start date through a join on (id, date) -- no pairs of jobs are formed.
+    """
+    dated = jobs.filter(F.col("fromDate").isNotNull())
+    dates = dated.select("id", "fromDate").distinct()
+    w = Window.partitionBy("id").orderBy("fromDate")
+    steps = dates.select("id", "fromDate", F.lead("fromDate").over(w).alias("next_date")).filter(
+        F.col("next_date").isNotNull())
+    ended = dated.filter(F.col("toDate").isNotNull()).select("id", "fromDate", "toDate")
+    gaps = ended.join(
+        steps, ended["id"].eqNullSafe(steps["id"]) & (ended["fromDate"] == steps["fromDate"])
+    ).select(ended["id"], F.datediff("next_date", "toDate").alias("gap"))
+    return gaps.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_gaps"),
+        F.avg("gap").alias("avg_gap_days"),
+        F.max("gap").cast("long").alias("max_gap_days"),
+        F.count_if(F.col("gap") < 0).alias("n_overlaps"),
+    )

@@ -438,3 +438,23 @@ TITLE_SHARE_BY_LOCATION_YEAR_SQL = JOBS_CTE + """SELECT location, CAST(year(from
 FROM jobs
 WHERE location IS NOT NULL AND title IS NOT NULL AND fromDate IS NOT NULL
 GROUP BY location, year(fromDate), title"""
+
+
+def job_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between the end of each job and the person's next start."""
+    return hi.job_gaps(jobs(spark, tables_dir, ["fromDate", "toDate"]))
+
+
+JOB_GAPS_SQL = JOBS_CTE + """, dated AS (
+    SELECT id, fromDate, toDate FROM jobs WHERE fromDate IS NOT NULL
+), steps AS (
+    SELECT id, fromDate, lead(fromDate) OVER (PARTITION BY id ORDER BY fromDate) AS next_date
+    FROM (SELECT DISTINCT id, fromDate FROM dated)
+), gaps AS (
+    SELECT d.id, s.next_date - d.toDate AS gap
+    FROM dated d JOIN steps s ON d.id IS NOT DISTINCT FROM s.id AND d.fromDate = s.fromDate
+    WHERE d.toDate IS NOT NULL AND s.next_date IS NOT NULL
+)
+SELECT id, count(*) AS n_gaps, avg(gap)::DOUBLE AS avg_gap_days, CAST(max(gap) AS BIGINT) AS max_gap_days,
+       count(*) FILTER (WHERE gap < 0) AS n_overlaps
+FROM gaps GROUP BY id"""

@@ -191,3 +191,18 @@ def test_one_id_two_spellings_is_one_person(spark):
     latest = hi.latest_job(jobs).collect()
     assert len(latest) == 1 and latest[0].firstName == "Anne"
     assert hi.best_paid_job(jobs).count() == 1
+
+
+def test_job_gaps_use_next_start(spark):
+    rows = [
+        ("1", "A", "X", "a", "l", 1, "2010-01-01", "2010-12-31"),
+        ("1", "A", "X", "b", "l", 1, "2011-01-10", "2012-01-01"),
+        ("1", "A", "X", "c", "l", 1, "2011-01-10", None),
+        ("1", "A", "X", "d", "l", 1, "2011-06-01", "2013-01-01"),
+        ("1", "A", "X", "e", "l", 1, None, "2014-01-01"),
+        ("2", "B", "Y", "f", "l", 1, "2015-01-01", None),
+    ]
+    got = {r.id: (r.n_gaps, r.avg_gap_days, r.max_gap_days, r.n_overlaps)
+           for r in hi.job_gaps(jobs_df(spark, rows)).collect()}
+    # a -> 2011-01-10: 10 days; b -> 2011-06-01: -214 days (overlap); d is the last start.
+    assert got == {"1": (2, (10 - 214) / 2, 10, 1)}
