@@ -10,11 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Reasons, in the order the checks are applied.
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
