@@ -219,8 +219,11 @@ def salary_change_between_jobs(jobs: DataFrame) -> DataFrame:
     return pairs.withColumn("change", F.col("to_salary") - F.col("from_salary"))
 
 
-def weighted_moves(jobs: DataFrame) -> DataFrame:
-    """(id, from_title, to_title, n): title moves per person, weighted.
+def weighted_moves(jobs: DataFrame, key: str = "title") -> DataFrame:
+    """(id, from_<key>, to_<key>, n): moves per person, weighted.
+
+    ``key`` is the job field that moves (``title`` by default, or
+    ``location``).
 
     A move pairs a job with a job on the person's next later distinct
     start date, both titles non-null.  ``n`` is the number of such job
@@ -237,21 +240,22 @@ def weighted_moves(jobs: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy("fromDate")
     steps = dates.select("id", "fromDate", F.lead("fromDate").over(w).alias("next_date")).filter(
         F.col("next_date").isNotNull())
-    per_title = (
-        dated.filter(F.col("title").isNotNull())
-        .groupBy("id", "fromDate", "title")
+    per_value = (
+        dated.filter(F.col(key).isNotNull())
+        .groupBy("id", "fromDate", key)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    src = per_title.select("id", "fromDate", F.col("title").alias("from_title"), F.col("n").alias("n_from"))
-    dst = per_title.select(F.col("id").alias("__id"), F.col("fromDate").alias("to_date"),
-                           F.col("title").alias("to_title"), F.col("n").alias("n_to"))
+    src_col, dst_col = f"from_{key}", f"to_{key}"
+    src = per_value.select("id", "fromDate", F.col(key).alias(src_col), F.col("n").alias("n_from"))
+    dst = per_value.select(F.col("id").alias("__id"), F.col("fromDate").alias("to_date"),
+                           F.col(key).alias(dst_col), F.col("n").alias("n_to"))
     linked = src.join(
         steps, src["id"].eqNullSafe(steps["id"]) & (src["fromDate"] == steps["fromDate"])
-    ).select(src["id"], "from_title", "n_from", "next_date")
+    ).select(src["id"], src_col, "n_from", "next_date")
     moves = linked.join(
         dst, linked["id"].eqNullSafe(dst["__id"]) & (linked["next_date"] == dst["to_date"])
-    ).select("id", "from_title", "to_title", (F.col("n_from") * F.col("n_to")).alias("n"))
-    return moves.groupBy("id", "from_title", "to_title").agg(F.sum("n").cast("long").alias("n"))
+    ).select("id", src_col, dst_col, (F.col("n_from") * F.col("n_to")).alias("n"))
+    return moves.groupBy("id", src_col, dst_col).agg(F.sum("n").cast("long").alias("n"))
 
 
 def title_transitions(jobs: DataFrame) -> DataFrame:
@@ -349,3 +353,13 @@ def job_gaps(jobs: DataFrame) -> DataFrame:
         F.max("gap").cast("long").alias("max_gap_days"),
         F.count_if(F.col("gap") < 0).alias("n_overlaps"),
     )
+
+
+def location_flows(jobs: DataFrame) -> DataFrame:
+    """Moves between locations from one job to the person's next:
+    (from_location, to_location) with the number of moves and of distinct
+    people (the null-id person counts once); staying put counts too."""
+    return weighted_moves(jobs, "location").groupBy("from_location", "to_location").agg(
+        F.sum("n").cast("long").alias("n_moves"),
+        (F.countDistinct("id") + F.max(F.col("id").isNull().cast("int"))).cast("long").alias("n_people"),
+    )

@@ -458,3 +458,25 @@ JOB_GAPS_SQL = JOBS_CTE + """, dated AS (
 SELECT id, count(*) AS n_gaps, avg(gap)::DOUBLE AS avg_gap_days, CAST(max(gap) AS BIGINT) AS max_gap_days,
        count(*) FILTER (WHERE gap < 0) AS n_overlaps
 FROM gaps GROUP BY id"""
+
+
+def location_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often people move from one location to another between jobs."""
+    return hi.location_flows(jobs(spark, tables_dir, ["location", "fromDate"]))
+
+
+LOCATION_FLOWS_SQL = JOBS_CTE + """, dated AS (
+    SELECT * FROM jobs WHERE fromDate IS NOT NULL
+), steps AS (
+    SELECT id, fromDate, lead(fromDate) OVER (PARTITION BY id ORDER BY fromDate) AS next_date
+    FROM (SELECT DISTINCT id, fromDate FROM dated)
+), pairs AS (
+    SELECT a.id, a.location AS from_location, b.location AS to_location
+    FROM dated a
+    JOIN steps s ON a.id IS NOT DISTINCT FROM s.id AND a.fromDate = s.fromDate
+    JOIN dated b ON b.id IS NOT DISTINCT FROM a.id AND b.fromDate = s.next_date
+)
+SELECT from_location, to_location, count(*) AS n_moves,
+       count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS n_people
+FROM pairs WHERE from_location IS NOT NULL AND to_location IS NOT NULL
+GROUP BY from_location, to_location"""
