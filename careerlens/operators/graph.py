@@ -1,6 +1,6 @@
 """Graph analytics over the title transition graph, as iterative DataFrame
-jobs: PageRank by power iteration and connected components by min-label
-propagation.
+jobs: PageRank by power iteration and connected components by alternating
+star contractions.
 
 Each iteration is a join of the edge list with the current node values and
 a grouped aggregate.  Node values are cut from their lineage with
@@ -75,38 +75,58 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least of the node and its neighbours."""
+    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("m")).select(
+        F.col("src").alias("hub"), F.least("src", "m").alias("m"))
+    return (
+        both.filter(F.col("dst") > F.col("src")).join(least, F.col("src") == F.col("hub"))
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of those neighbours."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    moved = edges.join(least.withColumnRenamed("src", "hub"), F.col("src") == F.col("hub")).filter(
+        F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return least.select("src", F.col("m").alias("dst")).union(moved).distinct()
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Count and order-free checksums of a set of edges."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")),
+        F.sum(F.hash("src", "dst").cast("long"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph.
 
     ``edges`` has ``src`` and ``dst`` (comparable node values; direction
-    ignored).  Returns ``node`` and ``component`` = the least node of its
-    component.  Each round every node takes the least label among itself
-    and its neighbours; the loop stops when a round changes nothing.
+    ignored; a self-loop only names its node, a null end links nothing).
+    Returns ``node`` and ``component`` = the least node of its component.
+
+    Alternates large-star and small-star steps until a pair of steps changes
+    no edge.  Every component is then a star around its least node; long
+    chains need a number of rounds that grows with the logarithm of their
+    length.  There is no cap on the rounds.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-        .distinct().select("node", F.col("node").alias("label")).checkpoint()
-    )
-    for _ in range(max_iter):
-        nbr = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy("src").agg(
-            F.min("label").alias("m"))
-        updated = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select("src", "dst").dropna().distinct().checkpoint()
+    links = given.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    before = _edge_digest(links)
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        after = _edge_digest(links)
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    nodes = given.select(F.col("src").alias("node")).union(given.select(F.col("dst").alias("node"))).distinct()
+    return nodes.join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))
 
 
 def title_transition_rank(moves: DataFrame, damping: float = 0.85) -> DataFrame:
