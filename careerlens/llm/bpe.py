@@ -29,26 +29,39 @@ def frequent_words(tokenizer_json: str) -> bytes:
     return compile_lexicon((word.encode("utf-8"), cutter.merge(word)) for word in cutter.whole_words())
 
 
+class WordIds(dict):
+    """Token ids per word: from the lexicon, or else merged exactly."""
+
+    def __init__(self, cutter: WordCutter, compiled: bytes):
+        super().__init__()
+        self.cutter, self.lexicon = cutter, Lexicon(compiled)
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self[word] = tuple(self.lexicon.get(word.encode("utf-8")) or self.cutter.merge(word))
+        return ids
+
+
 class ChunkIds(dict):
     """Token ids per chunk, worked out at the first look."""
 
     def __init__(self, tokenizer_json: str, compiled: bytes):
         super().__init__()
-        self.cutter, self.lexicon = WordCutter(tokenizer_json), Lexicon(compiled)
+        self.cutter = WordCutter(tokenizer_json)
+        self.word_ids = WordIds(self.cutter, compiled)
 
     def __missing__(self, chunk: bytes) -> tuple[int, ...]:
         text = chunk.decode("utf-8")
         if self.cutter.has_special(text):
             ids = tuple(self.cutter.encode_whole(text))
         else:
-            ids = tuple(chain.from_iterable(
-                self.lexicon.get(w.encode("utf-8")) or self.cutter.merge(w) for w in self.cutter.words(text)))
+            ids = tuple(chain.from_iterable(map(self.word_ids.__getitem__, self.cutter.words(text))))
         self[chunk] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
+            self.word_ids.clear()
         return list(chain.from_iterable(map(self.__getitem__, split_chunks(text))))
 
 
@@ -86,7 +99,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         name_of = names.value.__getitem__
         for rows in batches:
-            yield pd.Series(["" if row is None else " ".join(map(name_of, row)) for row in rows], dtype=object)
+            yield pd.Series(["" if row is None else " ".join(map(name_of, row.tolist())) for row in rows], dtype=object)
 
     return encoded.withColumn(output, decode(ids))
 

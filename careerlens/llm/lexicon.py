@@ -13,6 +13,8 @@ import tempfile
 from array import array
 from collections.abc import Iterable
 
+SINGLE_BYTES = [bytes([b]) for b in range(256)]
+
 
 def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
     """Compile distinct words, each with its ids, into one block of bytes.
@@ -85,11 +87,11 @@ class Lexicon:
     def get(self, word: bytes) -> list[int] | None:
         """The ids of a word, or None if the lexicon lacks it."""
         state, number, base = self._root, 0, self._labels
-        first, find = self._first, self._map.find
-        for i in range(len(word)):
-            edge = find(word[i: i + 1], base + first[state], base + first[state + 1])
+        first, targets, passed, find = self._first, self._targets, self._passed, self._map.find
+        for label in map(SINGLE_BYTES.__getitem__, word):
+            edge = find(label, base + first[state], base + first[state + 1]) - base
             if edge < 0:
                 return None
-            number += self._passed[edge - base]
-            state = self._targets[edge - base]
+            number += passed[edge]
+            state = targets[edge]
         return self._ids[self._starts[number]: self._starts[number + 1]].tolist() if self._finals[state] else None

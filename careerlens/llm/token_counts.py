@@ -27,25 +27,39 @@ def frequent_lengths(tokenizer_json: str) -> dict[str, int]:
     return {word: len(cutter.merge(word)) for word in cutter.whole_words()}
 
 
+class WordCounts(dict):
+    """Tokens per word that the frequent table lacks: merged exactly, once."""
+
+    def __init__(self, cutter: WordCutter):
+        super().__init__()
+        self.cutter = cutter
+
+    def __missing__(self, word: str) -> int:
+        count = self[word] = len(self.cutter.merge(word))
+        return count
+
+
 class ChunkCounts(dict):
     """Tokens per chunk, worked out at the first look."""
 
     def __init__(self, tokenizer_json: str, frequent: dict[str, int]):
         super().__init__()
         self.cutter, self.frequent = WordCutter(tokenizer_json), frequent
+        self.rare = WordCounts(self.cutter)
 
     def __missing__(self, chunk: bytes) -> int:
         text = chunk.decode("utf-8")
         if self.cutter.has_special(text):
             count = len(self.cutter.encode_whole(text))
         else:
-            count = sum(self.frequent.get(w) or len(self.cutter.merge(w)) for w in self.cutter.words(text))
+            count = sum(self.frequent.get(w) or self.rare[w] for w in self.cutter.words(text))
         self[chunk] = count
         return count
 
     def count(self, text: str | None) -> int:
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
+            self.rare.clear()
         return sum(map(self.__getitem__, split_chunks(text)))
 
 
