@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens.llm.lexicon import Lexicon, compile_lexicon
-from careerlens.llm.tables import load_documents, read_file_text, unused_name
+from careerlens.llm.tables import load_documents, read_tokenizer, unused_name
 from careerlens.llm.vocabulary import REMEMBERED_CHUNKS, WordCutter, split_chunks
 
 
@@ -70,13 +70,13 @@ def _worker_ids(tokenizer_json: str, compiled: bytes) -> ChunkIds:
     return ChunkIds(tokenizer_json, compiled)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, output: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, output: str = "token_ids") -> DataFrame:
     """Add the token ids of ``text`` as column ``output`` (array of int).
 
     All columns of ``docs`` are kept; one already named ``output`` is replaced.
     """
     spark = docs.sparkSession
-    tokenizer_json = read_file_text(spark, tokenizer_path)
+    tokenizer_json = read_tokenizer(tokenizer_path)
     tables = spark.sparkContext.broadcast((tokenizer_json, frequent_words(tokenizer_json)))
 
     @F.pandas_udf("array<int>")
@@ -88,11 +88,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, output: str = "token_
     return docs.withColumn(output, encode("text"))
 
 
-def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids",
+def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None, ids: str = "token_ids",
                      output: str = "decoded") -> DataFrame:
     """Add the text that column ``ids`` decodes to, special tokens included."""
     spark = encoded.sparkSession
-    tokenizer = WordCutter(read_file_text(spark, tokenizer_path)).tokenizer
+    tokenizer = WordCutter(read_tokenizer(tokenizer_path)).tokenizer
     names = spark.sparkContext.broadcast([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
 
     @F.pandas_udf("string")
@@ -104,7 +104,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_
     return encoded.withColumn(output, decode(ids))
 
 
-def document_encodings(spark: SparkSession, tables_dir: str, tokenizer_path: str) -> DataFrame:
+def document_encodings(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per stored document."""
     docs = load_documents(spark, tables_dir).select("doc_id", "text")
     ids, decoded = unused_name(docs, "ids"), unused_name(docs, "decoded")

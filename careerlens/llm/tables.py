@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
-def read_file_text(spark: SparkSession, path: str) -> str:
-    """A whole small file (a tokenizer's vocabulary) from any file system."""
-    return spark.read.text(path, wholetext=True).first()[0]
+def read_tokenizer(path: str | None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file's text, read on the driver.
+
+    Without a path it is the file ``name`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` gives.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()

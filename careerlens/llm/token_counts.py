@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm.tables import load_documents, read_file_text
+from careerlens.llm.tables import load_documents, read_tokenizer
 from careerlens.llm.vocabulary import REMEMBERED_CHUNKS, WordCutter, split_chunks
 
 
@@ -68,7 +68,7 @@ def _worker_counts(tokenizer_json: str, frequent: tuple) -> ChunkCounts:
     return ChunkCounts(tokenizer_json, dict(frequent))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = 2048) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` per document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
@@ -76,7 +76,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048) -
     added special tokens; special tokens written in a text count as one.
     """
     spark = docs.sparkSession
-    tokenizer_json = read_file_text(spark, tokenizer_path)
+    tokenizer_json = read_tokenizer(tokenizer_path)
     tables = spark.sparkContext.broadcast((tokenizer_json, tuple(frequent_lengths(tokenizer_json).items())))
 
     @F.pandas_udf("long")
@@ -91,6 +91,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048) -
     ).withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token counts of every stored document."""
     return count_tokens(load_documents(spark, tables_dir), tokenizer_path)
