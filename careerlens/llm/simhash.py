@@ -27,11 +27,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm.tables import load_documents, staged, unused_name
+from careerlens.llm.tables import load_documents, pair_blocks, staged, unused_name, whole_groups
 from careerlens.operators.graph import connected_components
 
 HASH_SEED = 42
-#: Fingerprints of a hot group that are joined with each other block.
+#: Fingerprints of a group that are joined at once.
 BLOCK = 2048
 #: Node pairs that a task follows at once.
 PAIRS_AT_ONCE = 4_000_000
@@ -160,29 +160,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     routes = [F.xxhash64(F.lit(r), block(i), block(j)) for r, (i, j) in enumerate(combinations(range(blocks), 2))]
     routed = prints.select("fp", "owner", F.explode(F.array(*routes)).alias("key"))
-    hot = routed.groupBy("key").count().filter(F.col("count") > BLOCK).select(
-        "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("n"))
-    n = F.coalesce("n", F.lit(1))
-    mine = F.pmod(F.hash("fp"), n)
-    paired = routed.join(hot, "key", "left").select(
-        "key", "fp", "owner", mine.alias("mine"), F.explode(F.sequence(F.lit(0), n - 1)).alias("other"),
-    ).select("key", "fp", "owner", (F.least("mine", "other") * F.lit(1 << 20).cast("long")
-                                    + F.greatest("mine", "other")).alias("pair"))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for rows in batches:
-            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-            last = rows.iloc[-1] if len(rows) else None
-            if last is None:
-                continue
-            open_group = (rows["key"] == last["key"]) & (rows["pair"] == last["pair"])
-            rest = rows[open_group]
-            if not open_group.all():
-                yield from _links_of_groups(rows[~open_group], max_bits)
-        if rest is not None:
-            yield from _links_of_groups(rest, max_bits)
+        for rows in whole_groups(batches, ["key", "pair"]):
+            yield from _links_of_groups(rows, max_bits)
 
+    paired = pair_blocks(routed, "key", "fp", BLOCK)
     return paired.repartition("key", "pair").sortWithinPartitions("key", "pair").mapInPandas(
         links, "src long, dst long")
 
