@@ -91,13 +91,13 @@ def likeness(one: str, other: str) -> Column:
     return F.when(buckets > 0, agree / buckets).otherwise(1.0)
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the document with the next higher ``doc_id``;
-    the first document follows the last.
+def in_neighbour_blocks(docs: DataFrame) -> DataFrame:
+    """Add ``block``, and a ``copy`` of the document that follows each block.
 
     Ids are cut into blocks of about ``NEIGHBOURS`` documents by a histogram of
-    65,536 cells, and each block gets a copy of the first document of the next
-    one, so blocks are ordered on their own and no task sees all documents.
+    65,536 cells.  A block's last document is followed by the first of the next
+    block, and the last of all by the first of all, so blocks can be put in
+    order on their own and no task sees all documents.
     """
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     width = ((high - low) // 65536 + 1) if rows else 1
@@ -106,15 +106,11 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     cells = docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
     cells = cells.withColumn("block", F.floor((F.sum("n").over(in_order) - F.col("n")) / NEIGHBOURS))
     blocks = cells.groupBy("block").agg(F.min("first_id").alias("first_id"))
-    by_block = Window.orderBy("block")
-    heads = blocks.select(
-        F.col("first_id"), F.coalesce(F.lag("block").over(by_block), F.max("block").over(Window.partitionBy())).alias("block"))
+    heads = blocks.select("first_id", F.coalesce(
+        F.lag("block").over(Window.orderBy("block")), F.max("block").over(Window.partitionBy())).alias("block"))
     placed = docs.withColumn("cell", cell).join(F.broadcast(cells.select("cell", "block")), "cell").drop("cell")
     copies = docs.join(F.broadcast(heads), docs["doc_id"] == F.col("first_id")).drop("first_id")
-    both = placed.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)))
-    order = Window.partitionBy("block").orderBy("copy", "doc_id")
-    return both.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).filter(
-        ~F.col("copy")).drop("copy", "block")
+    return placed.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -125,7 +121,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     the document's fingerprint to the edited text's and the next document's.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_document(add_signature(texts, "text", "codes"), ["text", "codes"])
+    follows = Window.partitionBy("block").orderBy("copy", "doc_id")
+    pairs = add_signature(in_neighbour_blocks(texts), "text", "codes").select(
+        "*", *[F.lead(c).over(follows).alias(f"next_{c}") for c in ("text", "codes")]).filter(~F.col("copy"))
     n_chars = F.length("text")
     quarter = F.floor(n_chars / 4).cast("int")
     edited = pairs.select(
