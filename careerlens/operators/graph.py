@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from careerlens.session import ensure_checkpoint_dir
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200,
-             check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_every: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph.
 
     ``edges`` has columns ``src``, ``dst``, ``weight`` (self-loops allowed).
     Nodes are every ``src`` and ``dst``.  Rank mass of nodes without
     out-edges is spread evenly over all nodes.  Iterates the fixed point
     ``r_b = (1-d)/N + d * (sum_a r_a w_ab / W_a + dangling / N)`` until the
-    L1 change over ``check_every`` iterations falls below ``tol``.
+    L1 change over ``check_every`` iterations falls below ``tol``; with a
+    damping under 1, which is required, it always does.
     Returns ``node``, ``rank`` (ranks sum to 1).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be in [0, 1): {damping}")
+    ensure_checkpoint_dir(edges.sparkSession)
     agg_edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = agg_edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     probs = agg_edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
@@ -47,11 +48,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
-    done = 0
     cached: list[DataFrame] = []
-    while done < max_iter:
+    while True:
         previous = ranks
-        for _ in range(min(check_every, max_iter - done)):
+        for _ in range(check_every):
             # Mass of nodes without out-edges, spread evenly: one scalar.
             dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
             contrib = (
@@ -63,7 +63,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
                 (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             ).persist()
             cached.append(ranks)
-            done += 1
         ranks = ranks.checkpoint()
         for frame in cached:
             frame.unpersist()

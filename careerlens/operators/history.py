@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.functions.ordering import first_per_key, job_order
+from careerlens.schema import PLACEHOLDER_ID
 
 
 def latest_job(jobs: DataFrame) -> DataFrame:
@@ -305,12 +306,18 @@ def tenure_by_title(jobs: DataFrame) -> DataFrame:
     )
 
 
+def of_known_people(jobs: DataFrame) -> DataFrame:
+    """The jobs whose id names one person: neither null nor the placeholder
+    that many people without an id share."""
+    return jobs.filter(F.col("id") != PLACEHOLDER_ID)
+
+
 def salary_growth_by_person(jobs: DataFrame) -> DataFrame:
     """Pay progression per person over their dated, salaried jobs: the
     salary of the earliest start (the lowest if several jobs start that
     day) and of the latest start (the highest if several), and the growth
     ``latest / first - 1`` (null unless the first salary is positive)."""
-    known = jobs.filter(F.col("salary").isNotNull() & F.col("fromDate").isNotNull())
+    known = of_known_people(jobs).filter(F.col("salary").isNotNull() & F.col("fromDate").isNotNull())
     per_person = known.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_jobs"),
         F.min(F.struct("fromDate", "salary")).alias("first"),
@@ -338,7 +345,7 @@ def job_gaps(jobs: DataFrame) -> DataFrame:
     longest, and how many are overlaps.  Each job is matched to the next
     start date through a join on (id, date) -- no pairs of jobs are formed.
     """
-    dated = jobs.filter(F.col("fromDate").isNotNull())
+    dated = of_known_people(jobs).filter(F.col("fromDate").isNotNull())
     dates = dated.select("id", "fromDate").distinct()
     w = Window.partitionBy("id").orderBy("fromDate")
     steps = dates.select("id", "fromDate", F.lead("fromDate").over(w).alias("next_date")).filter(
@@ -358,8 +365,8 @@ def job_gaps(jobs: DataFrame) -> DataFrame:
 def location_flows(jobs: DataFrame) -> DataFrame:
     """Moves between locations from one job to the person's next:
     (from_location, to_location) with the number of moves and of distinct
-    people (the null-id person counts once); staying put counts too."""
-    return weighted_moves(jobs, "location").groupBy("from_location", "to_location").agg(
+    people; staying put counts too.  Jobs without a person's own id are left out."""
+    return weighted_moves(of_known_people(jobs), "location").groupBy("from_location", "to_location").agg(
         F.sum("n").cast("long").alias("n_moves"),
-        (F.countDistinct("id") + F.max(F.col("id").isNull().cast("int"))).cast("long").alias("n_people"),
+        F.countDistinct("id").alias("n_people"),
     )

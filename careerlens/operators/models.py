@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlens.operators.history import weighted_moves
+from careerlens.operators.history import of_known_people, weighted_moves
 
 MIN_SALARY = 1_000
 MAX_SALARY = 10_000_000
@@ -188,7 +188,7 @@ def fit_next_title(jobs: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tup
     The smoothing strength is chosen on a validation split of the training
     people (a second, independent hash of the id).
     """
-    moves = title_moves(jobs)
+    moves = title_moves(of_known_people(jobs))
     train = moves.filter(~in_holdout("id", holdout_share))
     test = moves.filter(in_holdout("id", holdout_share))
     inner = train.filter(~in_holdout("id", holdout_share, salt="validation"))

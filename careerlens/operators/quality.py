@@ -52,16 +52,16 @@ def duplicate_profile_ids(profiles: DataFrame) -> DataFrame:
     """Non-null ids in two or more records, with how many distinct whole
     profiles and (firstName, lastName) spellings they carry.
 
-    Whole profiles are compared through a 128-bit digest (two seeded
-    xxHash64 values computed on the nested value itself), so the
-    distinct-count shuffle carries 16 bytes per record instead of the full
-    history.  A null profile hashes to a value of its own, and the name
+    Whole profiles are compared through the SHA-256 digest of their JSON text
+    with null fields written out, so the distinct-count shuffle carries a
+    digest per record instead of the full history, and a null, an empty
+    history and a value in another field all stay different.  The name
     pair is wrapped in a struct, so nulls count as one distinct value
     (null equal to null).  Spark pre-aggregates the distinct counts on
     (id, value), so a hot id is deduplicated across many tasks before its
     final count.
     """
-    digest = F.struct(F.xxhash64(F.lit(1), F.col("profile")), F.xxhash64(F.lit(2), F.col("profile")))
+    digest = F.sha2(F.to_json(F.struct("profile"), {"ignoreNullFields": "false"}), 256)
     return (
         profiles.filter(F.col("id").isNotNull())
         .groupBy("id")

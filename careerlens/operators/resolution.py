@@ -66,11 +66,10 @@ def match_pairs(tokens: DataFrame, names: DataFrame, min_overlap: float = 0.5, m
     sa = sizes.select(F.col("rec").alias("rec_a"), F.col("n_tok").alias("na"))
     sb = sizes.select(F.col("rec").alias("rec_b"), F.col("n_tok").alias("nb"))
     scored = shared.join(sa, "rec_a").join(sb, "rec_b").join(fa, "rec_a").join(fb, "rec_b")
-    names_agree = (
-        F.col("fa").isNull() | F.col("fb").isNull() | (F.col("fa") == F.col("fb"))
-        | F.col("fa").startswith(F.col("fb")) | F.col("fb").startswith(F.col("fa"))
-    )
-    enough = (F.col("shared") >= F.least(F.lit(min_shared), F.least("na", "nb"))) & (
+    # A missing name says nothing, and one shared job may be chance.
+    names_agree = (F.col("fa") != "") & (F.col("fb") != "") & (
+        F.col("fa").startswith(F.col("fb")) | F.col("fb").startswith(F.col("fa")))
+    enough = (F.col("shared") >= min_shared) & (
         F.col("shared") >= F.lit(min_overlap) * F.least("na", "nb"))
     return scored.filter(enough & names_agree).select("rec_a", "rec_b", "id_a", "id_b", "shared")
 

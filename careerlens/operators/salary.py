@@ -232,3 +232,16 @@ def top_salaries_per_location(jobs: DataFrame, top_n: int = 3) -> DataFrame:
         .filter(F.col("rank") <= top_n)
         .select("location", "rank", "id", "title", "salary", "fromDate")
     )
+
+
+def title_salary_trend(jobs: DataFrame) -> DataFrame:
+    """Mean salary per title and start year, and its change from the year before.
+
+    Means skip null salaries.  ``change`` is null in a title's first year and
+    after a year without jobs.  Jobs without a start date are left out.
+    """
+    yearly = jobs.filter(F.col("fromDate").isNotNull()).groupBy("title", F.year("fromDate").alias("year")).agg(
+        F.avg("salary").alias("avg_salary"))
+    # A range frame of exactly one year back finds no row after a gap.
+    year_before = Window.partitionBy("title").orderBy("year").rangeBetween(-1, -1)
+    return yearly.withColumn("change", F.col("avg_salary") - F.first("avg_salary").over(year_before))

@@ -413,6 +413,7 @@ def salary_growth_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SALARY_GROWTH_BY_PERSON_SQL = JOBS_CTE + """, k AS (
     SELECT id, salary, fromDate FROM jobs WHERE salary IS NOT NULL AND fromDate IS NOT NULL
+      AND id <> '00000000-0000-0000-0000-000000000000'
 ), e AS (
     SELECT id, count(*) AS n_jobs, min(fromDate) AS d0, max(fromDate) AS d1 FROM k GROUP BY id
 ), s AS (
@@ -426,6 +427,19 @@ SELECT id, n_jobs, d0 AS first_start, s0 AS first_salary, d1 AS latest_start, s1
 FROM s"""
 
 
+def title_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each title's mean salary changed from year to year."""
+    return sal.title_salary_trend(jobs(spark, tables_dir, ["title", "salary", "fromDate"], person=False))
+
+
+TITLE_SALARY_TREND_SQL = JOBS_CTE + """, yearly AS (
+    SELECT title, CAST(year(fromDate) AS INTEGER) AS year, avg(salary)::DOUBLE AS avg_salary
+    FROM jobs WHERE fromDate IS NOT NULL GROUP BY ALL
+)
+SELECT y.title, y.year, y.avg_salary, y.avg_salary - b.avg_salary AS change
+FROM yearly y LEFT JOIN yearly b ON b.title IS NOT DISTINCT FROM y.title AND b.year = y.year - 1"""
+
+
 def title_share_by_location_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each title among jobs started per location and year."""
     return pop.title_share_by_location_year(
@@ -447,6 +461,7 @@ def job_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 JOB_GAPS_SQL = JOBS_CTE + """, dated AS (
     SELECT id, fromDate, toDate FROM jobs WHERE fromDate IS NOT NULL
+      AND id <> '00000000-0000-0000-0000-000000000000'
 ), steps AS (
     SELECT id, fromDate, lead(fromDate) OVER (PARTITION BY id ORDER BY fromDate) AS next_date
     FROM (SELECT DISTINCT id, fromDate FROM dated)
@@ -467,6 +482,7 @@ def location_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LOCATION_FLOWS_SQL = JOBS_CTE + """, dated AS (
     SELECT * FROM jobs WHERE fromDate IS NOT NULL
+      AND id <> '00000000-0000-0000-0000-000000000000'
 ), steps AS (
     SELECT id, fromDate, lead(fromDate) OVER (PARTITION BY id ORDER BY fromDate) AS next_date
     FROM (SELECT DISTINCT id, fromDate FROM dated)

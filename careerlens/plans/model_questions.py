@@ -65,7 +65,7 @@ def similar_career_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles clustered into job families by pay and movement."""
     jobs = _jobs(spark, tables_dir, ["title", "salary", "fromDate"])
-    return clustering.title_clusters(jobs, hi.title_transitions(jobs))
+    return clustering.title_clusters(jobs, hi.title_transitions(hi.of_known_people(jobs)))
 
 
 def person_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

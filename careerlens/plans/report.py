@@ -123,6 +123,7 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
             "best_paid_job": hi.best_paid_job(jobs),
         }
         head = headline(spark, jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
+        row = head.first()  # while the jobs are still cached
         if show:
             print("profile schema:")
             profiles.printSchema()
@@ -131,11 +132,11 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
             for name, answer in answers.items():
                 print(f"{name}:")
                 answer.show(10, truncate=False)
-            print("headline:", head.first().asDict())
+            print("headline:", row.asDict())
         write_by_year(answers["best_paid_job"], output_path)
     finally:
         jobs.unpersist()
-    return ReportResult(headline=head, answers=answers, output_path=output_path)
+    return ReportResult(headline=spark.createDataFrame([row], head.schema), answers=answers, output_path=output_path)
 
 
 def main(argv: list[str] | None = None) -> int:
