@@ -4,7 +4,7 @@
 schema, reports the nested and flat schemas, prints previews of the
 standard answers and writes every person's best-paid job as Snappy Parquet
 partitioned by start year.  The flattened jobs are parsed once and
-persisted, so the JSON is scanned once per run however many questions are
+persisted, so the JSON is read through one cached frame of jobs however many questions are
 asked.  They are deliberately not repartitioned by id: a single hot id
 (such as the shared placeholder) would then land in one task.  The per-id
 windows instead reduce each id to one row per map task before shuffling.
