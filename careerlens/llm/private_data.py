@@ -16,6 +16,8 @@ empty text has no spans.  Positions are code points, ends exclusive.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,15 +30,21 @@ from careerlens.llm.boosting import BoostedTrees
 from careerlens.llm.tables import load_documents, unused_name
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+#: What may stand before an address's ``@``, and the pattern from there on.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match starts where a run of digits does, so that long runs are read once.
+NUMBERS = {
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Signs of a mail address, and the pattern for texts that have one.  Mailboxes
+#: have up to 64 characters and host names up to 255.
+AT_SIGNS = ("@", "(at)", "[at]")
+LOOSE_MAIL = re.compile(r"[^\s@<>\"']{1,64} ?(?:@|\(at\)|\[at\]) ?[^\s@<>\"']{1,255}")
 LOOSE = (
-    re.compile(r"[^\s@<>\"']+ ?(?:@|\(at\)|\[at\]) ?[^\s@<>\"']+"),
-    re.compile(r"[(+]*[0-9](?:[\x20()./-]{0,2}[0-9]){5,}"),
+    re.compile(r"[(+]{0,3}[0-9](?:[\x20()./-]{0,2}[0-9]){5,}"),
     re.compile(r"[A-Za-z0-9_+/=-]{16,}"),
 )
 #: A value that a text assigns to a name such as these is a secret.
@@ -55,26 +63,39 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        parts = [p.lstrip("0") for p in found.split(".")]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_luhn(digits)
-    return kind == "email" or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping addresses, found from their ``@``: a search from
+    the left would read a long text without spaces once per character."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        host = MAIL_HOST.match(text, at) if start < at else None
+        if host:
+            yield start, host.end()
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
 
 
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """Checked finds by kind, then start; leftmost and non-overlapping per kind."""
-    needs = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-    return [(kind, m.start(), m.end()) for kind, pattern in STRICT.items() if needs[kind] in text
-            for m in pattern.finditer(text) if _valid(kind, m.group())]
+    needs = {"ip": ".", "card": "", "phone": "+"}
+    return [("email", *span) for span in mail_addresses(text)] + [
+        (kind, m.start(), m.end()) for kind, pattern in NUMBERS.items() if needs[kind] in text
+        for m in pattern.finditer(text) if _valid(kind, m.group())]
 
 
 def propose_spans(text: str) -> list[tuple[int, int]]:
     """Loose candidates, overlaps included."""
-    found = []
-    for pattern, needed in zip(LOOSE, ("@", "", "")):
-        if needed in text or "at" in text:
-            found += [m.span() for m in pattern.finditer(text)]
+    patterns = (LOOSE_MAIL, *LOOSE) if any(sign in text for sign in AT_SIGNS) else LOOSE
+    found = [m.span() for pattern in patterns for m in pattern.finditer(text)]
     # A long word without a digit is a word.
     return [(a, b) for a, b in found if any(map(str.isdigit, text[a:b])) or "@" in text[a:b]]
 
@@ -102,6 +123,20 @@ def _teacher_kind(text: str, span: tuple[int, int], strict: dict[tuple[int, int]
     return "secret" if SECRET_NAME.search(text[max(0, span[0] - 40): span[0]]) else ""
 
 
+def spans_apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(taken):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    starts.append(1 << 62)
+    return [(a, b) for a, b in spans if b <= starts[bisect_right(ends, a)]]
+
+
 @dataclass
 class SpanModel:
     """Trees and threshold per kind."""
@@ -110,7 +145,7 @@ class SpanModel:
 
     def add_spans(self, text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Proposals that reach a kind's threshold and touch no base span."""
-        free = [(a, b) for a, b in propose_spans(text) if all(b <= s or e <= a for _, s, e in base)]
+        free = spans_apart(propose_spans(text), [(s, e) for _, s, e in base])
         if not free or not self.kinds:
             return []
         rows = np.array([describe_span(text, a, b) for a, b in free], dtype=float)
@@ -225,5 +260,5 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, STRICT), F.sha2(_listed(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, ("email", *NUMBERS)), F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))

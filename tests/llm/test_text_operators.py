@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -133,6 +134,22 @@ def test_private_data_is_found_and_redacted(spark):
     assert private_data.redact_documents(docs.limit(0)).columns == docs.columns
 
 
+def test_strict_finds_equal_plain_patterns_and_read_long_texts_once():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    }
+    pick = random.Random(5)
+    for _ in range(5000):  # made-up fragments, dense in the characters that matter
+        text = "".join(pick.choices("a1.@_-+ 25é", k=pick.randint(0, 40)))
+        wanted = [(kind, m.start(), m.end()) for kind, pattern in plain.items() for m in re.finditer(pattern, text)
+                  if kind == "email" or all(int(p) <= 255 for p in m.group().split("."))]
+        assert [s for s in private_data.strict_spans(text) if s[0] in plain] == wanted
+    for text in ("x" * 300_000 + "@", "1" * 300_000 + ".", "(" * 300_000 + "@"):  # minutes, if read once per character
+        assert private_data.strict_spans(text) == []
+        private_data.propose_spans(text)
+
+
 def test_boosted_trees_learn_held_out_rows():
     rows = np.random.default_rng(3).normal(size=(4000, 4))
     labels = ((rows[:, 0] > 0) ^ (rows[:, 1] > 0.5)).astype(float)
