@@ -38,24 +38,28 @@ def currently_working(jobs: DataFrame) -> DataFrame:
     return latest_job(jobs).filter(F.col("toDate").isNull())
 
 
-def currently_working_count(jobs: DataFrame) -> DataFrame:
-    """One row: ``n_working``, the number of people currently working.
-
-    Counts exactly the rows :func:`currently_working` returns (a person
-    works when one of their latest-started jobs is open) without ranking
-    any rows: per person, the latest start and the latest start of an
-    open job are fixed-width aggregates, so the plan is a hash aggregate
-    with a map-side partial step -- no sort, and a hot id is reduced to one
-    row per map task.
+def people_working(jobs: DataFrame) -> DataFrame:
+    """(id, working): whether each person is currently working.
+
+    A person works when one of their latest-started jobs is open, as in
+    :func:`currently_working`, but no rows are ranked: the latest start and
+    the latest start of an open job are fixed-width aggregates, so the plan
+    is a hash aggregate with a map-side partial step -- no sort, and a hot id
+    is reduced to one row per map task.
     """
     per_person = jobs.groupBy("id").agg(
         F.max("fromDate").alias("latest"),
         F.max(F.when(F.col("toDate").isNull(), F.col("fromDate"))).alias("latest_open"),
         F.count_if(F.col("toDate").isNull() & F.col("fromDate").isNull()).alias("open_undated"),
     )
-    working = (F.col("latest").isNotNull() & (F.col("latest_open") == F.col("latest"))) | (
+    working = (F.col("latest").isNotNull() & F.coalesce(F.col("latest_open") == F.col("latest"), F.lit(False))) | (
         F.col("latest").isNull() & (F.col("open_undated") > 0))
-    return per_person.agg(F.count_if(working).alias("n_working"))
+    return per_person.select("id", working.alias("working"))
+
+
+def currently_working_count(jobs: DataFrame) -> DataFrame:
+    """One row: ``n_working``, the number of people currently working."""
+    return people_working(jobs).agg(F.count_if("working").alias("n_working"))
 
 
 def latest_job_listing(jobs: DataFrame, top_k: int = 10) -> DataFrame:
@@ -151,35 +155,35 @@ def headcount_by_year(jobs: DataFrame, first_year: int = 1980, last_year: int =
     """People and jobs covering January 1 of each year in the range.
 
     A job covers day D when ``fromDate <= D`` and it has not ended before D
-    (null ``toDate`` means open).  Each job expands to the run of years it
-    covers (clipped to the range, so at most ``last_year - first_year + 1``
-    rows per job); the distinct people count is then a normal grouped
-    distinct.  Years with no coverage appear with 0 from a left join onto
-    the fixed year range.
+    (null ``toDate`` means open), so it covers a run of years.  A person's
+    runs are joined as bits of one number, a partial aggregate with one row
+    per person; jobs are counted per run, of which there are few.  The range
+    may span up to 63 years.  Years with no coverage appear with 0.
     """
+    if last_year - first_year >= 63:
+        raise ValueError("the range may span up to 63 years")
     d = F.col("fromDate")
-    first_cov = F.when(
-        (F.month(d) == 1) & (F.dayofmonth(d) == 1), F.year(d)).otherwise(F.year(d) + 1)
-    last_cov = F.coalesce(F.year("toDate"), F.lit(last_year))
-    lo = F.greatest(first_cov, F.lit(first_year))
-    hi = F.least(last_cov, F.lit(last_year))
-    covered = (
-        jobs.filter(d.isNotNull())
-        .select("id", lo.alias("lo"), hi.alias("hi"))
-        .filter(F.col("lo") <= F.col("hi"))
-        .select("id", F.explode(F.sequence("lo", "hi")).alias("year"))
+    starts = F.year(d) + F.when((F.month(d) == 1) & (F.dayofmonth(d) == 1), 0).otherwise(1)
+    lo = F.greatest(starts - first_year, F.lit(0))
+    hi = F.least(F.coalesce(F.year("toDate"), F.lit(last_year)), F.lit(last_year)) - first_year
+    runs = jobs.filter(d.isNotNull()).select("id", lo.alias("lo"), hi.alias("hi")).filter("lo <= hi")
+    bits = F.expr("shiftleft(shiftleft(1L, hi - lo + 1) - 1L, lo)")
+    years = F.sequence(F.lit(0), F.lit(last_year - first_year))
+    people = (
+        runs.groupBy("id").agg(F.bit_or(bits).alias("bits"))
+        .select(F.explode(F.filter(years, lambda y: F.getbit("bits", y) == 1)).alias("y"))
+        .groupBy("y").agg(F.count(F.lit(1)).alias("n_people"))
     )
-    counts = covered.groupBy("year").agg(
-        F.countDistinct("id").alias("n_people_nonnull"),
-        F.max(F.col("id").isNull().cast("int")).alias("null_person"),
-        F.count(F.lit(1)).alias("n_jobs"),
+    counts = (
+        runs.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+        .select("n", F.explode(F.sequence("lo", "hi")).alias("y"))
+        .groupBy("y").agg(F.sum("n").alias("n_jobs"))
     )
-    years = jobs.sparkSession.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    return years.join(counts, "year", "left").select(
-        "year",
-        (F.coalesce(F.col("n_people_nonnull"), F.lit(0)) + F.coalesce(F.col("null_person"), F.lit(0)))
-        .cast("long").alias("n_people"),
-        F.coalesce(F.col("n_jobs"), F.lit(0)).cast("long").alias("n_jobs"),
+    every = jobs.sparkSession.range(last_year - first_year + 1).select(F.col("id").cast("int").alias("y"))
+    return every.join(people, "y", "left").join(counts, "y", "left").select(
+        (F.col("y") + first_year).alias("year"),
+        F.coalesce("n_people", F.lit(0)).cast("long").alias("n_people"),
+        F.coalesce("n_jobs", F.lit(0)).cast("long").alias("n_jobs"),
     )
 
 
@@ -280,6 +284,7 @@ __all__ = [
     "location_moves",
     "multiple_open_jobs",
     "next_job_pairs",
+    "people_working",
     "salary_change_between_jobs",
     "title_transitions",
     "weighted_moves",

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlens.functions.dates import started_in_years
 from careerlens.operators import history as hi
 from careerlens.operators import popularity as pop
 from careerlens.operators import quality as qa
@@ -34,50 +35,51 @@ from careerlens.sources.year_parquet import write_by_year
 HEADLINE_COLUMNS = ("n_profiles", "avg_salary", "n_working", "top_title", "bottom_title", "popular_title_2019")
 
 
-def _scalar(df: DataFrame, column: str):
-    """A one-row, one-column frame as a scalar-subquery column."""
-    return df.select(column).scalar()
-
-
-def headline(spark: SparkSession, jobs: DataFrame, n_profiles: DataFrame | None,
-             n_people: DataFrame | None = None) -> DataFrame:
-    """One row of headline answers over flat jobs.
-
-    Each answer is its own aggregate, combined as scalar subqueries, so
-    every one keeps its own efficient plan (partial aggregates, top-k).
-    """
-    cols = []
-    if n_profiles is not None:
-        cols.append(_scalar(n_profiles, "n_profiles").alias("n_profiles"))
-    if n_people is not None:
-        cols.append(_scalar(n_people, "n_people").alias("n_people"))
-    cols += [
-        _scalar(sal.overall_avg_salary(jobs), "avg_salary").alias("avg_salary"),
-        _scalar(hi.currently_working_count(jobs), "n_working").alias("n_working"),
-        _scalar(sal.top_paying_titles(jobs, 1), "title").alias("top_title"),
-        _scalar(sal.bottom_paying_titles(jobs, 1), "title").alias("bottom_title"),
-        _scalar(pop.popular_titles(jobs, 2019, 1), "title").alias("popular_title_2019"),
-    ]
-    return spark.range(1).select(*cols)
-
-
-def profile_headline(spark: SparkSession, profiles: DataFrame) -> DataFrame:
+def title_answers(jobs: DataFrame) -> DataFrame:
+    """One row from one aggregate per title: the mean salary and the best-paid,
+    worst-paid and in 2019 most popular title, with the ties and nulls of the
+    operators that answer each question alone."""
+    titles = jobs.groupBy("title").agg(
+        F.sum(F.col("salary").cast("double")).alias("total"), F.count("salary").alias("paid"),
+        F.avg("salary").alias("mean"),
+        F.count_if(started_in_years(2019)).alias("started"),
+        F.count_if(started_in_years(2019) & F.col("title").isNotNull()).alias("popularity"),
+    )
+    popular = F.when(F.col("started") > 0, F.struct(-F.col("popularity"), "title"))
+    return titles.agg(
+        (F.sum("total") / F.nullif(F.sum("paid"), F.lit(0))).alias("avg_salary"),
+        F.min_by("title", F.struct(F.col("mean").isNull(), -F.col("mean"), "title")).alias("top_title"),
+        F.min_by("title", F.struct("mean", "title")).alias("bottom_title"),
+        F.min_by("title", popular).alias("popular_title_2019"),
+    )
+
+
+def headline(jobs: DataFrame, n_profiles: DataFrame | None = None) -> DataFrame:
+    """One row of headline answers over flat jobs: one aggregate by title, one
+    by person and, if given, the number of records."""
+    people = hi.people_working(jobs).agg(F.count("id").alias("n_people"), F.count_if("working").alias("n_working"))
+    rows = [title_answers(jobs), people, *([n_profiles] if n_profiles is not None else [])]
+    one_row = jobs.sparkSession.range(1).select(
+        *[row.select(F.struct("*")).scalar().alias(f"part{i}") for i, row in enumerate(rows)])
+    return one_row.select(*[f"part{i}.*" for i in range(len(rows))])
+
+
+def profile_headline(profiles: DataFrame) -> DataFrame:
     """Headline answers for a set of profile records."""
     jobs = flatten_jobs(profiles)
-    return headline(spark, jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
+    return headline(jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
 
 
 def job_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline answers computed directly on the flat job export."""
     jobs = load_job_rows(spark, tables_dir)
-    people = jobs.agg(F.countDistinct("id").alias("n_people"))
-    return headline(spark, jobs, None, people).select(
+    return headline(jobs).select(
         "n_people", "avg_salary", "top_title", "bottom_title", "n_working", "popular_title_2019")
 
 
 def store_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline answers over the stored profile table."""
-    return profile_headline(spark, load_profiles(spark, tables_dir))
+    return profile_headline(load_profiles(spark, tables_dir))
 
 
 @dataclass
@@ -122,7 +124,7 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
             "latest_job_listing": hi.latest_job_listing(jobs, 10),
             "best_paid_job": hi.best_paid_job(jobs),
         }
-        head = headline(spark, jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
+        head = headline(jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
         row = head.first()  # while the jobs are still cached
         if show:
             print("profile schema:")

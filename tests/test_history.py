@@ -53,6 +53,36 @@ def test_best_paid_prefers_later_start_on_ties(spark):
     assert best == {"1": ("b", 2013), None: ("e", 2002)}
 
 
+def test_latest_listing_orders_names_and_nulls(spark):
+    rows = [
+        ("1", "Ben", "Adams", "t", "l", 1, "2015-01-01", None),
+        ("2", "Ann", "Young", "t", "l", 1, "2015-01-01", None),
+        ("3", None, "Young", "t", "l", 1, "2015-01-01", None),
+        ("5", "Cat", "Young", "t", "l", 1, "2015-01-01", None),
+        ("4", "Cat", "Young", "t", "l", 1, "2015-01-01", None),
+        ("6", "Dan", None, "t", "l", 1, "2015-01-01", None),
+    ]
+    listing = hi.latest_job_listing(jobs_df(spark, rows))
+    assert [r.id for r in listing.collect()] == ["3", "2", "4", "5", "1", "6"]
+    assert [r.id for r in hi.latest_job_listing(jobs_df(spark, rows), 2).collect()] == ["3", "2"]
+
+
+def test_top_earner_orders_salary_name_and_start(spark):
+    rows = [
+        ("1", "A", "Adams", "t", "l", 9, "2018-01-01", None),
+        ("2", "B", "Young", "t", "l", 9, "2014-01-01", None),
+        ("3", "C", "Young", "t", "l", 9, "2016-01-01", None),
+        ("4", "D", "Zane", "t", "l", 5, "2019-01-01", None),
+        ("5", "E", "Zane", "t", "l", None, "2019-01-01", None),
+        ("6", "F", "Zane", "t", "l", 99, "2015-01-01", "2016-01-01"),
+        ("7", "G", None, "t", "l", 9, "2019-01-01", None),
+    ]
+    earners = hi.top_current_earner(jobs_df(spark, rows), 9).collect()
+    assert [r.id for r in earners] == ["3", "2", "1", "7", "4", "5"]
+    by_title = hi.working_by_current_title(jobs_df(spark, rows)).collect()
+    assert [(r.title, r.n_working) for r in by_title] == [("t", 6)]
+
+
 def test_top_salaries_rank_rows(spark):
     rows = [
         ("1", "A", "Adams", "a", "l", 9, "2010-05-01", None),

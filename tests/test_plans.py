@@ -4,6 +4,7 @@ actually chosen by Catalyst."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -58,7 +59,8 @@ def test_year_filter_reaches_flat_parquet(spark, sf0001):
     assert "PushedFilters: [IsNotNull(fromDate), GreaterThanOrEqual(fromDate,2018-01-01)" in text
 
 
-def test_headline_answers_are_scalar_subqueries(spark, sf0001):
-    text = plan(report.store_report(spark, sf0001))
-    assert text.count("Subquery") >= 5
+@pytest.mark.parametrize("question,scans", [(report.store_report, 3), (report.job_rows_report, 2)])
+def test_headline_answers_share_scans(spark, sf0001, question, scans):
+    text = plan(question(spark, sf0001))
+    assert len(set(re.findall(r"FileScan parquet [^\n]*", text))) <= scans
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
