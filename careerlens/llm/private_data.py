@@ -219,32 +219,37 @@ def add_private_spans(docs: DataFrame, model: SpanModel, output: str = "spans")
     return docs.withColumn(output, find("text"))
 
 
+def redact_text(text: str, model: SpanModel) -> str | None:
+    """The text with its private spans replaced, or None if it has none."""
+    base = strict_spans(text)
+    parts, at = [], 0
+    for kind, start, end in sorted(base + model.add_spans(text, base), key=lambda s: (s[1], -s[2], KINDS.index(s[0]))):
+        if start >= at:
+            parts += [text[at:start], f"<{kind.upper()}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if parts else None
+
+
 def redact_documents(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Replace each private span of ``text`` by its kind, as in ``<EMAIL>``.
 
     Overlapping spans become one, named after the first.  All columns are
     kept; ``n_chars``, where present, follows the new text.
     """
-    spans = unused_name(docs, "spans")
-    found = add_private_spans(docs, model or fit_span_model(docs), spans)
+    shared = docs.sparkSession.sparkContext.broadcast(model or fit_span_model(docs))
+    clean = unused_name(docs, "clean")
 
     @F.pandas_udf("string")
-    def redact(texts: pd.Series, all_spans: pd.Series) -> pd.Series:
-        out = []
-        for text, own in zip(texts, all_spans):
-            parts, at = [], 0
-            for span in sorted(own if own is not None else (), key=lambda s: (s["start"], -s["end"])):
-                if span["start"] >= at:
-                    parts += [text[at: span["start"]], f"<{span['kind'].upper()}>"]
-                at = max(at, span["end"])
-            out.append(text if not parts else "".join(parts) + text[at:])
-        return pd.Series(out, dtype=object)
+    def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([redact_text(text, shared.value) if text else None for text in texts], dtype=object)
 
-    clean = found.withColumn("text", F.when(F.size(spans) > 0, redact("text", spans)).otherwise(F.col("text")))
+    # Null where nothing changes, so that unchanged texts aren't sent back.
+    cleaned = docs.withColumn(clean, redact("text")).withColumn("text", F.coalesce(clean, "text"))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(clean).isNotNull(), F.length(clean)).otherwise(
             F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return cleaned.select(*docs.columns)
 
 
 def _listed(spans: Column) -> Column:
