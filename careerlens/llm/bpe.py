@@ -54,7 +54,9 @@ class ChunkIds(dict):
         if self.cutter.has_special(text):
             ids = tuple(self.cutter.encode_whole(text))
         else:
-            ids = tuple(chain.from_iterable(map(self.word_ids.__getitem__, self.cutter.words(text))))
+            words = [self.word_ids[w] for w in self.cutter.words(text)]
+            # A chunk of one word shares that word's ids, which saves memory.
+            ids = words[0] if len(words) == 1 else tuple(chain.from_iterable(words))
         self[chunk] = ids
         return ids
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 WORD_END = "</w>"
 #: Chunks a worker remembers before it starts afresh; only speed depends on it.
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 170_000
 #: How byte-level tokenizers write each byte as a character: visible Latin-1
 #: characters stand for themselves, the other bytes take the code points from 256 on.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
