@@ -6,11 +6,12 @@ generators propose every span that might be private, overlaps included, such
 as phone numbers without a country code or long keys.  Boosted trees, one
 set per kind, learn from the strict finds how each kind looks and stands in a
 text, and add the proposals that reach a threshold chosen on held-out rows.
-Strict finds always stay.
+Strict finds always stay, and so do values assigned to a secret's name.
 
 The classifier is fitted on at most ``sample_rows`` proposals, picked by hash
-from the whole corpus.  Everything else covers every text whole.  A null or
-empty text has no spans.  Positions are code points, ends exclusive.
+from the whole corpus with room for each kind.  Everything else covers every
+text whole.  A null or empty text has no spans.  Positions are code points,
+ends exclusive.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import string
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -46,10 +48,13 @@ LOOSE_MAIL = re.compile(r"[^\s@<>\"']{1,64} ?(?:@|\(at\)|\[at\]) ?[^\s@<>\"']{1,
 LOOSE = (
     re.compile(r"[(+]{0,3}[0-9](?:[\x20()./-]{0,2}[0-9]){5,}"),
     re.compile(r"[A-Za-z0-9_+/=-]{16,}"),
+    re.compile(r"(?<==)[A-Za-z0-9_+/-]{16,}=*"),  # without the name in name=value
 )
 #: A value that a text assigns to a name such as these is a secret.
 SECRET_NAME = re.compile(r"(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?$", re.I)
 CUES = ("mail", "call", "tel", "phone", "card", "ip", "server", "key", "token")
+#: Hashes of features are below this number.
+HASHES = 1 << 60
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
@@ -117,10 +122,14 @@ def describe_span(text: str, start: int, end: int) -> list[float]:
     ]
 
 
+def _is_named_secret(text: str, start: int) -> bool:
+    return SECRET_NAME.search(text[max(0, start - 40): start]) is not None
+
+
 def _teacher_kind(text: str, span: tuple[int, int], strict: dict[tuple[int, int], str]) -> str:
     if span in strict:
         return strict[span]
-    return "secret" if SECRET_NAME.search(text[max(0, span[0] - 40): span[0]]) else ""
+    return "secret" if _is_named_secret(text, span[0]) else ""
 
 
 def spans_apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -137,6 +146,21 @@ def spans_apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> l
     return [(a, b) for a, b in spans if b <= starts[bisect_right(ends, a)]]
 
 
+def named_secrets(text: str, spans: list[tuple[int, int]], base: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of ``spans`` that the text assigns to a secret's name.
+
+    A key stays whole where some of its digits are a base span too; what lies
+    inside a base span is left to that.
+    """
+    named = [span for span in spans if _is_named_secret(text, span[0])]
+    if not named or not base:
+        return named
+    apart, base = {*spans_apart(named, base)}, sorted(base)
+    starts, reach = [start for start, _ in base], [0, *accumulate((end for _, end in base), max)]
+    return [(a, b) for a, b in named
+            if (a, b) in apart or "@" not in text[a:b] and reach[bisect_right(starts, a)] < b]
+
+
 @dataclass
 class SpanModel:
     """Trees and threshold per kind."""
@@ -144,16 +168,19 @@ class SpanModel:
     kinds: dict[str, tuple[BoostedTrees, float]]
 
     def add_spans(self, text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """Proposals that reach a kind's threshold and touch no base span."""
-        free = spans_apart(propose_spans(text), [(s, e) for _, s, e in base])
-        if not free or not self.kinds:
-            return []
-        rows = np.array([describe_span(text, a, b) for a, b in free], dtype=float)
-        margin = {k: trees.probability(rows) - least for k, (trees, least) in self.kinds.items()}
-        names, margins = list(margin), np.stack(list(margin.values()))
-        best = margins.argmax(axis=0)
-        found = sorted({(*free[i], names[k]) for i, k in enumerate(best) if margins[k, i] >= 0},
-                       key=lambda s: (s[0], -s[1]))
+        """Named secrets, and the proposals that reach a kind's threshold and
+        touch neither these nor a base span."""
+        proposed, taken = propose_spans(text), [(s, e) for _, s, e in base]
+        secrets = named_secrets(text, proposed, taken)
+        found = [(*span, "secret") for span in secrets]
+        free = spans_apart(proposed, taken + secrets) if self.kinds else []
+        if free:
+            rows = np.array([describe_span(text, a, b) for a, b in free], dtype=float)
+            margin = {k: trees.probability(rows) - least for k, (trees, least) in self.kinds.items()}
+            names, margins = list(margin), np.stack(list(margin.values()))
+            best = margins.argmax(axis=0)
+            found += [(*free[i], names[k]) for i, k in enumerate(best) if margins[k, i] >= 0]
+        found.sort(key=lambda s: (s[0], -s[1]))
         kept: list[tuple[str, int, int]] = []
         for start, end, kind in found:  # a span inside another says nothing new
             if not kept or end > kept[-1][2]:
@@ -166,25 +193,39 @@ def fit_span_model(docs: DataFrame, sample_rows: int = 20_000, least_precision:
 
     Two thirds of at most ``sample_rows`` proposals fit the trees, the rest
     set per kind the lowest threshold with ``least_precision``.  A kind with
-    under 20 examples is left to the strict patterns.
-    """
+    under 20 examples is left to the strict patterns and secrets' names.
 
-    @F.pandas_udf("array<struct<kind:string,features:array<double>>>")
-    def examples(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            strict = {(a, b): kind for kind, a, b in strict_spans(text or "")}
-            spans = sorted({*propose_spans(text or ""), *strict})
-            out.append([(_teacher_kind(text, s, strict), describe_span(text, *s)) for s in spans])
-        return pd.Series(out, dtype=object)
-
-    sample = (
-        docs.select(F.explode(examples("text")).alias("e")).select("e.*")
-        .orderBy(F.xxhash64("features"), "kind", "features").limit(sample_rows).collect()
-    )
+    Proposals with equal features count once.  Each kind has buckets of its
+    own, which keep the row with the smallest hash, so neither copies nor a
+    frequent kind crowd out others.
+    """
+    buckets = {"": max(1, sample_rows // 2)} | {kind: max(1, sample_rows // 10) for kind in KINDS}
+
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first: dict[tuple[str, int], tuple[float, list[float]]] = {}
+        for docs in batches:
+            for text in docs["text"]:
+                strict = {(a, b): kind for kind, a, b in strict_spans(text or "")}
+                for span in {*propose_spans(text or ""), *strict}:
+                    kind, features = _teacher_kind(text, span, strict), describe_span(text, *span)
+                    # Numbers hash alike in every process.
+                    place, bucket = divmod(hash(tuple(features)) % HASHES, buckets[kind])
+                    row = (place * buckets[kind] / HASHES, features)
+                    first[kind, bucket] = min(first.get((kind, bucket), row), row)
+        yield pd.DataFrame([(*key, *row) for key, row in first.items()], columns=["kind", "bucket", "place", "features"])
+
+    sample = sorted(
+        docs.select("text").mapInPandas(examples, "kind string, bucket long, place double, features array<double>")
+        .groupBy("kind", "bucket").agg(F.min(F.struct("place", "features")).alias("first"))
+        .select("kind", "bucket", "first.*").collect())
     if not sample:
         return SpanModel({})
     rows, kinds = np.array([r.features for r in sample]), np.array([r.kind for r in sample])
+    # How many different rows each one stands for: the more a bucket saw, the nearer to 0 is its first place.
+    stands_for = np.ones(len(rows))
+    for kind, n in buckets.items():
+        places = np.array([r.place for r in sample if r.kind == kind])
+        stands_for[kinds == kind] = n / (places.sum() + n - len(places))
     held_out = np.arange(len(rows)) % 3 == 0
     fitted = {}
     for kind in KINDS:
@@ -194,7 +235,8 @@ def fit_span_model(docs: DataFrame, sample_rows: int = 20_000, least_precision:
         trees = BoostedTrees().fit(rows[~held_out], labels[~held_out])
         chance, truth = trees.probability(rows[held_out]), labels[held_out]
         order = np.argsort(-chance, kind="stable")
-        precision = truth[order].cumsum() / np.arange(1, len(order) + 1)
+        weight = stands_for[held_out][order]
+        precision = (truth[order] * weight).cumsum() / weight.cumsum()
         enough = np.flatnonzero(precision >= least_precision)
         if len(enough):
             fitted[kind] = (trees, max(0.5, float(chance[order][enough[-1]])))

@@ -134,6 +134,25 @@ def test_private_data_is_found_and_redacted(spark):
     assert private_data.redact_documents(docs.limit(0)).columns == docs.columns
 
 
+def test_named_secrets_need_no_examples(spark):
+    # Keys and numbers are made up for the test.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    long_number = "ab4539578763621486cdef99"  # holds a valid card number
+    texts = [f'token = "{key}"', f"api_key={key}&x", f"password: '{long_number}'", f"commit {key}",
+             *(f"order {n} {n}{n + 1}" for n in range(1_000_000, 1_003_000))]
+    clean = {r.doc_id: r.text for r in private_data.redact_documents(_documents(spark, texts)).collect()}
+    assert [clean[i] for i in range(4)] == ['token = "<SECRET>"', "api_key=<SECRET>&x", "password: '<SECRET>'", texts[3]]
+
+
+def test_copies_and_frequent_kinds_leave_room_for_others(spark):
+    # Keys and numbers are made up for the test.
+    pick = random.Random(4)
+    keys = ["".join(pick.choices("0123456789abcdef", k=40)) for _ in range(50)]
+    texts = [f'token = "{key}"' for key in keys] + ["number 1234567 " * 20] * 200
+    texts += [f"number {pick.randrange(10 ** pick.randint(6, 30), 10 ** 31)} " for _ in range(3000)]
+    assert "secret" in private_data.fit_span_model(_documents(spark, texts), sample_rows=1000).kinds
+
+
 def test_strict_finds_equal_plain_patterns_and_read_long_texts_once():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
