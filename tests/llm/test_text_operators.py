@@ -219,6 +219,24 @@ def test_page_text_leaves_the_template_out(spark):
     assert (got[90].text, got[91].text, got[92].text, got[92].n_chars) == ("", "", "Only one", 8)
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    story = "\n".join(f"A long paragraph {i} of the story that many pages of this host tell again." for i in range(3))
+
+    def page(i, host, text, title):
+        parts = "".join(f"<p>{p}</p>" for p in text.split("\n"))
+        return (i, f"https://{host}/{i}", f"<head><title>{i}</title></head><body><div>Always here</div>"
+                                          f"<h1>{title}</h1>{parts}<div class=ad>Buy {i}</div></body>")
+
+    pages = [page(i, "small.example.com", story, f"Title {i}") for i in range(5)]
+    pages += [page(i, "large.example.com", story, "Same") for i in range(10, 300)]
+    pages += [page(i, "large.example.com", f"Another article, number {i}.", f"Title {i}") for i in range(300, 310)]
+    got = {r.page_id: r.text for r in html_text.extract_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Always here\nTitle {i}\n{story}" for i in range(5))
+    assert all(got[i] == f"Same\n{story}" for i in range(10, 300))
+    assert all(got[i] == f"Title {i}\nAnother article, number {i}." for i in range(300, 310))
+
+
 def test_tokens_equal_the_library(spark, docs, texts, tokenizer):
     odd = ["it's <|endoftext|>x", "Σας ΣΑΣ", "été ½ \x1c\x85", "'tis 'll", "日本語 한국어 😀"]
     rows = _documents(spark, [*texts, *odd])
