@@ -15,7 +15,6 @@ weigh nothing and get their cell's probability.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +55,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, tol
     ``cells`` has the dimensions and ``tokens``; ``targets`` has per dimension
     a frame of its values and their ``target`` share (values without one get
     nothing).  ``keep_share`` of all tokens are taken where the cells allow it.
-    Rounds end when the largest gap between a total and its target is under
-    ``tolerance`` of the sample, or no longer shrinks because cells are used up.
+    Rounds end when one moves less than ``tolerance`` of the sample between
+    cells.  Totals may miss their targets then, where cells are used up.
     """
     total = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep_share
     weighed = cells.withColumn("weight", F.col("tokens") * F.lit(float(keep_share)))
-    gap = float("inf")
-    while total:
+    moved = float("inf")
+    while total and moved >= tolerance * total:
+        weighed = weighed.withColumn("before", F.col("weight"))
         for dimension, shares in targets.items():
             sums = weighed.groupBy(dimension).agg(F.sum("weight").alias("sum"))
             factor = sums.join(shares, dimension, "left").select(
@@ -70,15 +70,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, tol
             weighed = weighed.join(factor, dimension).withColumn(
                 "weight", F.least(F.col("weight") * F.col("f"), F.col("tokens"))).drop("f")
         weighed = staged(weighed, "raked-cells")
-        gaps = [
-            weighed.groupBy(dimension).agg(F.sum("weight").alias("sum")).join(shares, dimension, "left").agg(
-                F.max(F.abs(F.col("sum") / total - F.coalesce("target", F.lit(0.0)))).alias("gap"))
-            for dimension, shares in targets.items()
-        ]
-        now = reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0]
-        if now < tolerance or now > 0.95 * gap:
-            break
-        gap = now
+        moved = weighed.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
+        weighed = weighed.drop("before")
     return weighed
 
 

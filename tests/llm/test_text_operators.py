@@ -207,6 +207,22 @@ def test_mix_meets_targets(spark):
     assert mixing.sample_to_targets(docs.limit(0)).columns == docs.columns
 
 
+def test_raking_goes_on_while_weights_move(spark):
+    # Value a0 is used up at once and keeps its gap; the other cells need more rounds.
+    tokens = np.array([[10.0, 10, 10], [900, 50, 300], [20, 700, 400]])
+    shares = {"a": [0.4, 0.3, 0.3], "b": [0.2, 0.5, 0.3]}
+    weights, total = tokens / 2, tokens.sum() / 2
+    for _ in range(500):
+        for axis, share in ((1, shares["a"]), (0, shares["b"])):
+            factor = np.array(share) * total / weights.sum(axis=axis)
+            weights = np.minimum(weights * (factor[:, None] if axis else factor), tokens)
+    cells = spark.createDataFrame([(i, j, float(tokens[i, j])) for i in range(3) for j in range(3)],
+                                  "a int, b int, tokens double")
+    targets = {d: spark.createDataFrame(list(enumerate(s)), f"{d} int, target double") for d, s in shares.items()}
+    for row in mixing.rake(cells, targets, 0.5).collect():
+        assert row.weight == pytest.approx(weights[row.a, row.b], abs=0.005 * total)
+
+
 def test_page_text_leaves_the_template_out(spark):
     pages = [(i, f"https://news.example.com/{i}",
               f"<html><head><title>t</title></head><body><nav><ul><li>Home</ul></nav><div>Always here</div><div class=story>"
