@@ -74,21 +74,33 @@ def _cells(vectors: pd.Series) -> pd.Series:
     return pd.Series(list(hash_vectors(vectors).view(np.int64)), dtype=object)
 
 
-def _compare_bucket(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Linked vectors per class, and links that connect what belongs together."""
-    units, cells = unit_rows(rows["vector"]), np.stack(rows["cells"].to_list())
-    near = np.triu(units @ units.T >= min_cosine, 1)
-    for table in range(rows["table"].iloc[0]):
-        near &= cells[:, None, table] != cells[None, :, table]
-    block = rows["block"].to_numpy()
-    if rows["pair"].iloc[0] >> 32 != rows["pair"].iloc[0] & 0xFFFFFFFF:
-        near &= block[:, None] != block[None, :]  # a block alone meets itself elsewhere
-    left, right = near.nonzero()
-    copies, owner = rows["copies"].to_numpy(), rows["owner"].to_numpy()
-    linked = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-    own = np.flatnonzero(linked)
-    return pd.DataFrame({"owner": owner[own], "other": owner[least_connected(len(rows), left, right)[own]],
-                         "linked": linked[own].astype(np.int64)})
+def _compare_buckets(rows: pd.DataFrame, min_cosine: float) -> Iterator[pd.DataFrame]:
+    """Linked vectors per class, and links that connect what belongs together,
+    for whole buckets sorted by ``bucket`` and ``pair``."""
+    sizes = rows["vector"].map(len)
+    if sizes.nunique() > 1:  # zeros at the end change no cosine
+        rows = rows.assign(vector=[np.pad(v, (0, sizes.max() - len(v))) for v in rows["vector"]])
+    units, all_cells = unit_rows(rows["vector"]), np.stack(rows["cells"].to_list())
+    bucket, pair, table, all_blocks, all_copies, owners = (
+        rows[c].to_numpy() for c in ("bucket", "pair", "table", "block", "copies", "owner"))
+    edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(pair) != 0)) + 1
+    for first, after in zip([0, *edges.tolist()], [*edges.tolist(), len(rows)]):
+        if after - first == 1:
+            continue
+        own = slice(first, after)
+        near = np.triu(units[own] @ units[own].T >= min_cosine, 1)
+        if not near.any():
+            continue
+        cells, copies, owner, block = all_cells[own], all_copies[own], owners[own], all_blocks[own]
+        for earlier in range(table[first]):
+            near &= cells[:, None, earlier] != cells[None, :, earlier]
+        if pair[first] >> 32 != pair[first] & 0xFFFFFFFF:
+            near &= block[:, None] != block[None, :]  # a block alone meets itself elsewhere
+        left, right = near.nonzero()
+        linked = np.bincount(left, copies[right], len(near)) + np.bincount(right, copies[left], len(near))
+        some = np.flatnonzero(linked)
+        yield pd.DataFrame({"owner": owner[some], "other": owner[least_connected(len(near), left, right)[some]],
+                            "linked": linked[some].astype(np.int64)})
 
 
 def link_classes(classes: DataFrame, min_cosine: float) -> DataFrame:
@@ -110,8 +122,7 @@ def link_classes(classes: DataFrame, min_cosine: float) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["bucket", "pair"]):
-            yield from (_compare_bucket(group, min_cosine) for _, group in rows.groupby(["bucket", "pair"])
-                        if len(group) > 1)
+            yield from _compare_buckets(rows, min_cosine)
 
     return met.drop("with").join(hashed.drop("label"), "owner").repartition("bucket", "pair").sortWithinPartitions(
         "bucket", "pair").mapInPandas(compare, "owner long, other long, linked long")
