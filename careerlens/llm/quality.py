@@ -28,6 +28,8 @@ MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letters", "n_capitals", "n_marks", "n_exclaims", "n_distinct_words",
 )
+#: Share of the corpus's weight that the starting beliefs about rules have.
+BELIEF_WEIGHT = 0.01
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -110,20 +112,21 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e
     documents per combination.  Given the hidden class, votes are taken as
     independent; an abstention says nothing.  Each rule starts from the belief
     that it rejects one good document in 200 and four bad ones in ten, held
-    with the weight of the whole corpus.  That names the two classes and keeps
-    a group of documents with one shared defect from becoming a class alone.
+    with the weight of ``BELIEF_WEIGHT`` of the corpus.  That names the two classes
+    and leaves it to the votes how far each rule is to be trusted.
     """
     if not len(votes):
         return np.zeros(0)
     keeps, rejects = votes == 1, votes == -1
     good = np.where(rejects.any(1), 0.2, 0.9)
     total = counts.sum()
+    held = BELIEF_WEIGHT * total
     while True:
         of_good, of_bad = counts * good, counts * (1 - good)
         accuracy = {}
         for name, weight, belief in (("good", of_good, 0.995), ("bad", of_bad, 0.6)):
-            kept = weight @ keeps + belief * total
-            accuracy[name] = kept / (kept + weight @ rejects + (1 - belief) * total)
+            kept = weight @ keeps + belief * held
+            accuracy[name] = kept / (kept + weight @ rejects + (1 - belief) * held)
         prior = (of_good.sum() + 1) / (total + 2)
         odds = np.log(prior / (1 - prior))
         odds = odds + keeps @ np.log(accuracy["good"] / accuracy["bad"])

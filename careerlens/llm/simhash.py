@@ -34,7 +34,9 @@ HASH_SEED = 42
 #: Fingerprints of a group that are joined at once.
 BLOCK = 2048
 #: Node pairs that a task follows at once.
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 250_000
+#: Fingerprints whose groups a task joins at once.
+PRINTS_AT_ONCE = 100_000
 
 
 def fingerprint_text(text: str | None, shingle_words: int = 4) -> int:
@@ -72,27 +74,35 @@ def add_fingerprints(docs: DataFrame, shingle_words: int, output: str) -> DataFr
     return docs.withColumn(output, fingerprint("text"))
 
 
-def join_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all linked pairs inside each group.
+def follow_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all linked pairs inside each group, some at a time.
 
     ``values`` are distinct within a group and sorted by (group, value);
-    ``groups`` holds where each group starts, and the end.
+    ``groups`` holds where each group starts, and the end.  Node pairs are
+    followed down in parts of at most ``PAIRS_AT_ONCE``, so memory is bounded
+    even if all of a group is near.
     """
-    a0, a1 = groups[:-1], groups[1:]
-    b0, b1, wrong = a0, a1, np.zeros(len(a0), dtype=np.int8)
-    left, right = [], []
-    for bit in range(63, -1, -1):
+    starts, ends = groups[:-1], groups[1:]
+    waiting = [(63, (starts, ends, starts, ends, np.zeros(len(starts), dtype=np.int8)))]
+    while waiting:
+        bit, pairs = waiting.pop()
+        if len(pairs[0]) > PAIRS_AT_ONCE:
+            waiting.append((bit, tuple(x[PAIRS_AT_ONCE:] for x in pairs)))
+            pairs = tuple(x[:PAIRS_AT_ONCE] for x in pairs)
+        a0, a1, b0, b1, wrong = pairs
         same = a0 == b0
-        live = np.where(same, a1 - a0 > 1, True)
-        single = live & ~same & (a1 - a0 == 1) & (b1 - b0 == 1)
+        if bit < 0:
+            yield a0[~same], b0[~same]
+            continue
+        single = ~same & (a1 - a0 == 1) & (b1 - b0 == 1)
         near = single.nonzero()[0]
         near = near[np.bitwise_count(values[a0[near]] ^ values[b0[near]]) <= max_bits]
-        left.append(a0[near])
-        right.append(b0[near])
-        go = live & ~single
+        if len(near):
+            yield a0[near], b0[near]
+        go = ~single & ~(same & (a1 - a0 == 1))
         a0, a1, b0, b1, wrong, same = (x[go] for x in (a0, a1, b0, b1, wrong, same))
         if not len(a0):
-            break
+            continue
         ones = np.concatenate([[0], np.cumsum((values >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
         am, bm = a1 - (ones[a1] - ones[a0]), b1 - (ones[b1] - ones[b0])
         # A node's zeros come before its ones.  A node joined with itself
@@ -102,11 +112,13 @@ def join_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> tuple[n
         children.append(tuple(x[other] for x in (am, a1, b0, bm, wrong + 1)))
         a0, a1, b0, b1, wrong = (np.concatenate(x) for x in zip(*children))
         keep = (a1 > a0) & (b1 > b0) & (wrong <= max_bits)
-        a0, a1, b0, b1, wrong = (x[keep] for x in (a0, a1, b0, b1, wrong))
-    else:
-        near = (a0 != b0).nonzero()[0]
-        left.append(a0[near])
-        right.append(b0[near])
+        waiting.append((bit - 1, tuple(x[keep] for x in (a0, a1, b0, b1, wrong))))
+
+
+def join_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all linked pairs inside each group at once; see ``follow_tries``."""
+    none = np.zeros(0, dtype=np.int64)
+    left, right = zip((none, none), *follow_tries(values, groups, max_bits))
     return np.concatenate(left), np.concatenate(right)
 
 
@@ -127,20 +139,21 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _links_of_groups(rows: pd.DataFrame, max_bits: int) -> Iterator[pd.DataFrame]:
-    """Links inside whole groups, a bounded number of node pairs at a time."""
+    """Links inside whole groups, some groups at a time."""
     values = rows["fp"].to_numpy().view(np.uint64)
     _, group = np.unique(rows[["key", "pair"]].to_numpy(), axis=0, return_inverse=True)
     order = np.lexsort((values, group))
     values, group, owner = values[order], group[order], rows["owner"].to_numpy()[order]
     starts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
-    sizes = np.diff(starts)
-    part = np.cumsum(sizes * sizes) // PAIRS_AT_ONCE
-    for p in np.unique(part[sizes > 1]):
-        own = np.flatnonzero((part == p) & (sizes > 1))
+    part = starts[:-1] // PRINTS_AT_ONCE
+    for p in np.unique(part):
+        own = np.flatnonzero(part == p)
         first, end = starts[own[0]], starts[own[-1] + 1]
-        inside = np.concatenate([starts[own[0]: own[-1] + 2]]) - first
-        left, right = join_tries(values[first:end], inside, max_bits)
-        label = least_connected(end - first, left, right)
+        label = np.arange(end - first)
+        for left, right in follow_tries(values[first:end], starts[own[0]: own[-1] + 2] - first, max_bits):
+            # What is connected so far counts as links too.
+            known = np.flatnonzero(label != np.arange(len(label)))
+            label = least_connected(len(label), np.concatenate([known, left]), np.concatenate([label[known], right]))
         linked = np.flatnonzero(label != np.arange(end - first))
         if len(linked):
             yield pd.DataFrame({"src": owner[first + linked], "dst": owner[first + label[linked]]})

@@ -280,3 +280,40 @@ def test_shards_are_equal_and_keep_copies_together(spark, docs, texts):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
     assert got[got.doc_id.isin([4, 29, 30])]["shard"].nunique() == 1
     assert sharding.shard_documents(docs.limit(0)).count() == 0
+
+
+def test_label_model_learns_each_rules_accuracy():
+    # Made-up votes of five rules of known accuracy on documents of known quality.
+    pick = np.random.default_rng(6)
+    good = pick.random(40_000) < 0.7
+    right = {"good": np.array([0.95, 0.9, 0.97, 0.85, 0.92]), "bad": np.array([0.8, 0.6, 0.9, 0.5, 0.7])}
+    chance = np.where(good[:, None], right["good"], 1 - right["bad"])
+    votes = np.where(pick.random(chance.shape) < chance, 1, -1) * (pick.random(chance.shape) < 0.9)
+    kinds, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    posterior = quality.fit_label_model(kinds, counts.astype(float))[which]
+    assert abs(posterior.mean() - 0.7) < 0.03
+    for rule, (of_good, of_bad) in enumerate(zip(right["good"], right["bad"])):
+        voted = votes[:, rule] != 0
+        keeps = votes[voted, rule] == 1
+        assert abs(np.average(keeps, weights=posterior[voted]) - of_good) < 0.03
+        assert abs(np.average(~keeps, weights=1 - posterior[voted]) - of_bad) < 0.05
+
+
+def test_round_trip_digests_equal_the_library(spark, docs, texts, tokenizer):
+    got = {r.doc_id: r for r in bpe.check_round_trips(docs).collect()}
+    for i, text in enumerate(texts):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert got[i].n_tokens == len(ids)
+        assert got[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+    assert bpe.check_round_trips(docs.limit(0)).count() == 0
+    assert bpe.encode_documents(docs.limit(0)).count() == 0
+
+
+def test_tries_are_followed_in_bounded_parts(monkeypatch):
+    values = np.array(sorted({1 << a | 1 << b for a in range(64) for b in range(64)}), dtype=np.uint64)
+    whole = simhash.join_tries(values, np.array([0, len(values)]), 2)
+    monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 50)
+    parts = simhash.join_tries(values, np.array([0, len(values)]), 2)
+    assert set(zip(*map(np.ndarray.tolist, whole))) == set(zip(*map(np.ndarray.tolist, parts))) and len(whole[0]) == len(parts[0])
