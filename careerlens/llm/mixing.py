@@ -14,7 +14,7 @@ weigh nothing and get their cell's probability.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,14 @@ def smoothed_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return totals.select(dimension, (F.col("part") / all_parts).alias("target"))
 
 
+def given_targets(spark: SparkSession, dimension: str, weights: Mapping[str, float]) -> DataFrame:
+    """Target share per value from weights that need not sum to one."""
+    total = sum(weights.values())
+    if total <= 0 or min(weights.values()) < 0:
+        raise ValueError(f"target weights of {dimension} must be positive: {dict(weights)}")
+    return spark.createDataFrame([(value, w / total) for value, w in weights.items()], f"{dimension} string, target double")
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, tolerance: float = 1e-3) -> DataFrame:
     """Add ``weight``: the tokens to take from each cell.
 
@@ -76,33 +84,43 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, tol
 
 
 def mix_documents(docs: DataFrame, keep_share: float = 0.7, power: float = 0.7, seed: int = 17,
-                  dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+                  dimensions: Sequence[str] = DIMENSIONS,
+                  targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """Each document's dimensions, tokens, sampling ``probability`` and ``selected``.
 
-    ``docs`` needs ``doc_id``, ``text`` and the dimensions other than
-    ``topic``, which the text gives.  Tokens are words.  Whether a document is
+    ``targets`` gives weights per value for some dimensions, as in
+    ``{"lang": {"en": 3, "de": 1}}``; values that it leaves out are not sampled.
+    Other dimensions keep their shares, evened out by ``power``.
+
+    ``docs`` needs ``doc_id``, ``text`` and the dimensions; a ``topic`` that it lacks
+    comes from the text's words.  Documents without a ``doc_id`` share one draw, and
+    an empty table gives an empty result.  Tokens are words.  Whether a document is
     selected depends on its ``doc_id`` and ``seed`` alone, so a repeated run
     takes the same documents.
     """
-    labelled = docs.withColumn("topic", topic_of(F.col("text"))) if "topic" in dimensions else docs
+    labelled = docs.withColumn("topic", topic_of(F.col("text"))) if "topic" in {*dimensions} - {*docs.columns} else docs
     sized = staged(labelled.select(
         "doc_id", *[F.coalesce(F.col(d).cast("string"), F.lit("")).alias(d) for d in dimensions],
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_tokens"),
     ), "document-sizes")
     cells = staged(sized.groupBy(*dimensions).agg(F.sum("n_tokens").cast("double").alias("tokens")), "cells")
-    targets = {d: staged(smoothed_targets(cells, d, power), "targets") for d in dimensions}
-    raked = rake(cells, targets, keep_share).select(
+    given = targets or {}
+    shares = {d: given_targets(docs.sparkSession, d, given[d]) if d in given else
+              staged(smoothed_targets(cells, d, power), "targets") for d in dimensions}
+    raked = rake(cells, shares, keep_share).select(
         *dimensions, F.coalesce(F.col("weight") / F.nullif("tokens", F.lit(0.0)), F.lit(keep_share)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return sized.join(raked, list(dimensions)).select(
         "doc_id", *dimensions, "n_tokens", "probability", (draw < F.col("probability")).alias("selected"))
 
 
-def sample_to_targets(docs: DataFrame, keep_share: float = 0.7, power: float = 0.7, seed: int = 17) -> DataFrame:
-    """The selected documents with all their columns."""
+def sample_to_targets(docs: DataFrame, keep_share: float = 0.7, power: float = 0.7, seed: int = 17,
+                      targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """The selected documents with all their columns; see ``mix_documents``."""
     taken = unused_name(docs, "taken_id")
-    chosen = mix_documents(docs, keep_share, power, seed).filter("selected").select(F.col("doc_id").alias(taken))
-    return docs.join(chosen, docs["doc_id"] == F.col(taken), "left_semi")
+    chosen = mix_documents(docs, keep_share, power, seed, targets=targets).filter("selected").select(
+        F.col("doc_id").alias(taken))
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(F.col(taken)), "left_semi")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,16 +6,20 @@ generators propose every span that might be private, overlaps included, such
 as phone numbers without a country code or long keys.  Boosted trees, one
 set per kind, learn from the strict finds how each kind looks and stands in a
 text, and add the proposals that reach a threshold chosen on held-out rows.
+Proposals that look private but that no strict pattern confirms are no
+counter-examples: the trees are to judge them, not to learn to reject them.
 Strict finds always stay, and so do values assigned to a secret's name.
 
 The classifier is fitted on at most ``sample_rows`` proposals, picked by hash
-from the whole corpus with room for each kind.  Everything else covers every
+from the whole corpus with room for each kind, and on made-up examples of every
+kind, so that a small table redacts what a large one does.  Everything else covers every
 text whole.  A null or empty text has no spans.  Positions are code points,
 ends exclusive.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from bisect import bisect_right
@@ -44,7 +48,12 @@ NUMBERS = {
 #: Signs of a mail address, and the pattern for texts that have one.  Mailboxes
 #: have up to 64 characters and host names up to 255.
 AT_SIGNS = ("@", "(at)", "[at]")
-LOOSE_MAIL = re.compile(r"[^\s@<>\"']{1,64} ?(?:@|\(at\)|\[at\]) ?[^\s@<>\"']{1,255}")
+LOOSE_MAIL = re.compile(r"[^\s@<>\"']{1,64} ?(?:@|\(at\)|\[at\]) ?[^\s@<>\"']{0,254}[A-Za-z0-9]")
+WRITTEN_AT = re.compile(r" ?(?:\(at\)|\[at\]|@) ?")
+#: A phone number in groups, with or without a country code, and a date, which is none.
+GROUPED_PHONE = re.compile(r"\+?\(?[0-9]{1,5}\)?(?:[\x20./-]{1,2}\(?[0-9]{2,5}\)?){2,5}")
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[\x20.-]+")
+GROUPED_DATE = re.compile(r"(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})(?![0-9]).*")
 LOOSE = (
     re.compile(r"[(+]{0,3}[0-9](?:[\x20()./-]{0,2}[0-9]){5,}"),
     re.compile(r"[A-Za-z0-9_+/=-]{16,}"),
@@ -102,12 +111,14 @@ def propose_spans(text: str) -> list[tuple[int, int]]:
     patterns = (LOOSE_MAIL, *LOOSE) if any(sign in text for sign in AT_SIGNS) else LOOSE
     found = [m.span() for pattern in patterns for m in pattern.finditer(text)]
     # A long word without a digit is a word.
-    return [(a, b) for a, b in found if any(map(str.isdigit, text[a:b])) or "@" in text[a:b]]
+    return [(a, b) for a, b in found if any(map(str.isdigit, text[a:b])) or any(s in text[a:b] for s in AT_SIGNS)]
 
 
 def describe_span(text: str, start: int, end: int) -> list[float]:
     """Format and context features of a span."""
     span, before, after = text[start:end], text[max(0, start - 24): start], text[end: end + 1]
+    if "at" in span:
+        span = WRITTEN_AT.sub("@", span)  # an address is one however its sign is written
     digits = re.sub(r"[^0-9]", "", span)
     groups = re.findall(r"[0-9]+", span)
     letters = sum(map(str.isalpha, span))
@@ -126,10 +137,60 @@ def _is_named_secret(text: str, start: int) -> bool:
     return SECRET_NAME.search(text[max(0, start - 40): start]) is not None
 
 
-def _teacher_kind(text: str, span: tuple[int, int], strict: dict[tuple[int, int], str]) -> str:
-    if span in strict:
-        return strict[span]
-    return "secret" if _is_named_secret(text, span[0]) else ""
+def looks_private(found: str) -> bool:
+    """Whether a proposal that no strict pattern confirms may be private all the same."""
+    if any(sign in found for sign in AT_SIGNS):
+        return MAIL_HOST.search(WRITTEN_AT.sub("@", found)) is not None
+    return (8 <= sum(map(str.isdigit, found)) <= 15 and GROUPED_PHONE.fullmatch(found) is not None
+            and GROUPED_DATE.fullmatch(found) is None)
+
+
+def teaching_spans(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Examples that a text gives: spans of a known kind, and of none (``""``)."""
+    strict = {(a, b): kind for kind, a, b in strict_spans(text)}
+    for (start, end), kind in strict.items():
+        yield kind, (start, end)
+        code = COUNTRY_CODE.match(text, start) if kind == "phone" else None
+        if code and looks_private(text[code.end(): end]):
+            yield kind, (code.end(), end)  # a phone number is one without its country code too
+    # What overlaps a strict find is never judged.
+    for span in {*spans_apart(propose_spans(text), [*strict])}:
+        if _is_named_secret(text, span[0]):
+            yield "secret", span
+        elif not looks_private(text[slice(*span)]):
+            yield "", span
+
+
+def made_up_texts(n: int = 150) -> Iterator[str]:
+    """Short texts with invented data of every kind, and with ordinary numbers."""
+    pick = random.Random(1)
+
+    def digits(*groups: int, between: str = " ") -> str:
+        return between.join("".join(pick.choices(string.digits, k=k)) for k in groups)
+
+    def key(size: int) -> str:
+        return "".join(pick.choices(string.hexdigits, k=size))
+
+    for i in range(n):
+        word, between = "".join(pick.choices(string.ascii_lowercase, k=pick.randint(3, 9))), pick.choice(" -")
+        card = digits(4, 4, 4, 3, between=between)
+        card += next(d for d in string.digits if passes_luhn(re.sub("[^0-9]", "", card + d)))
+        lead = pick.choice(["", f"{word} ", pick.choice(CUES) + " ", pick.choice(CUES) + ": "])
+        yield f"{lead}{word}{pick.choice(['', '.a', '_'])}{digits(i % 3)}@{pick.choice(['', 'mail.'])}{word[::-1]}.example"
+        yield f"{lead}{'.'.join(str(pick.randrange(256)) for _ in range(4))} {word}"
+        yield f"{lead}{card} {word}"
+        yield f"{lead}+{digits(pick.randint(1, 3), 3, 3, 4, between=between)} {word}"
+        yield f"{lead}+{digits(pick.randint(1, 3))} ({digits(3)}) {digits(pick.randint(3, 4), 4, between=between)} {word}"
+        yield f"{word} {pick.choice(AT_SIGNS)} {word[::-1]}, {lead}@{word}"
+        yield f"token = '{key(pick.randint(20, 48))}'"
+        yield f"{word} {pick.randint(10 ** 5, 10 ** pick.randint(6, 18))} {word} {key(pick.randint(20, 40))}"
+        yield f"{word} {digits(4, 2, 2, between='-')} {word} {digits(2, 2, 4, between='/')} {digits(2, 3, 3, between=',')}"
+
+
+def made_up_examples() -> list[tuple[str, float, list[float]]]:
+    """Kind, place and features of the spans in the made-up texts."""
+    rows = [(kind, describe_span(text, *span)) for text in made_up_texts() for kind, span in teaching_spans(text)]
+    return [(kind, i / len(rows), features) for i, (kind, features) in enumerate(rows)]
 
 
 def spans_apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -191,9 +252,10 @@ class SpanModel:
 def fit_span_model(docs: DataFrame, sample_rows: int = 20_000, least_precision: float = 0.98) -> SpanModel:
     """Learn each kind's looks from the strict finds.
 
-    Two thirds of at most ``sample_rows`` proposals fit the trees, the rest
-    set per kind the lowest threshold with ``least_precision``.  A kind with
-    under 20 examples is left to the strict patterns and secrets' names.
+    Two thirds of at most ``sample_rows`` proposals, and of the made-up examples,
+    fit the trees; the rest set per kind the lowest threshold with
+    ``least_precision``.  Every kind has examples, so none is switched off in a
+    small or empty table.
 
     Proposals with equal features count once.  Each kind has buckets of its
     own, which keep the row with the smallest hash, so neither copies nor a
@@ -205,33 +267,30 @@ def fit_span_model(docs: DataFrame, sample_rows: int = 20_000, least_precision:
         first: dict[tuple[str, int], tuple[float, list[float]]] = {}
         for docs in batches:
             for text in docs["text"]:
-                strict = {(a, b): kind for kind, a, b in strict_spans(text or "")}
-                for span in {*propose_spans(text or ""), *strict}:
-                    kind, features = _teacher_kind(text, span, strict), describe_span(text, *span)
+                for kind, span in teaching_spans(text or ""):
+                    features = describe_span(text, *span)
                     # Numbers hash alike in every process.
                     place, bucket = divmod(hash(tuple(features)) % HASHES, buckets[kind])
                     row = (place * buckets[kind] / HASHES, features)
                     first[kind, bucket] = min(first.get((kind, bucket), row), row)
         yield pd.DataFrame([(*key, *row) for key, row in first.items()], columns=["kind", "bucket", "place", "features"])
 
-    sample = sorted(
-        docs.select("text").mapInPandas(examples, "kind string, bucket long, place double, features array<double>")
-        .groupBy("kind", "bucket").agg(F.min(F.struct("place", "features")).alias("first"))
-        .select("kind", "bucket", "first.*").collect())
-    if not sample:
-        return SpanModel({})
-    rows, kinds = np.array([r.features for r in sample]), np.array([r.kind for r in sample])
+    first = docs.select("text").mapInPandas(
+        examples, "kind string, bucket long, place double, features array<double>").groupBy("kind", "bucket").agg(
+        F.min(F.struct("place", "features")).alias("first"))
+    found = [tuple(r) for r in first.select("kind", "first.*").collect()]
     # How many different rows each one stands for: the more a bucket saw, the nearer to 0 is its first place.
-    stands_for = np.ones(len(rows))
+    stand_for = {}
     for kind, n in buckets.items():
-        places = np.array([r.place for r in sample if r.kind == kind])
-        stands_for[kinds == kind] = n / (places.sum() + n - len(places))
+        places = [place for k, place, _ in found if k == kind]
+        stand_for[kind] = n / (sum(places) + n - len(places))
+    sample = sorted([(*row, stand_for[row[0]]) for row in found] + [(*row, 1.0) for row in made_up_examples()])
+    rows, kinds = np.array([features for _, _, features, _ in sample]), np.array([kind for kind, *_ in sample])
+    stands_for = np.array([weight for *_, weight in sample])
     held_out = np.arange(len(rows)) % 3 == 0
     fitted = {}
     for kind in KINDS:
         labels = (kinds == kind).astype(float)
-        if labels.sum() < 20 or not labels[held_out].any() or not labels[~held_out].any():
-            continue
         trees = BoostedTrees().fit(rows[~held_out], labels[~held_out])
         chance, truth = trees.probability(rows[held_out]), labels[held_out]
         order = np.argsort(-chance, kind="stable")

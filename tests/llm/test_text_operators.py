@@ -317,3 +317,40 @@ def test_tries_are_followed_in_bounded_parts(monkeypatch):
     monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 50)
     parts = simhash.join_tries(values, np.array([0, len(values)]), 2)
     assert set(zip(*map(np.ndarray.tolist, whole))) == set(zip(*map(np.ndarray.tolist, parts))) and len(whole[0]) == len(parts[0])
+
+
+def test_trees_find_what_strict_patterns_miss(spark):
+    # Numbers and addresses are made up for the test.
+    pick = random.Random(12)
+
+    def phone():
+        return f"({pick.randint(200, 999)}) {pick.randint(100, 999)}-{pick.randint(1000, 9999)}"
+
+    texts = [f"call +1 {phone()} or write to ann{i}@mail.example.com" for i in range(40)]
+    for few in (texts[:2], texts * 5):
+        model = private_data.fit_span_model(_documents(spark, few))
+        assert set(model.kinds) == set(private_data.KINDS)
+
+        def found(text):
+            return private_data.redact_text(text, model) or text
+
+        phones = [found(f"call {phone()} today") for _ in range(50)]
+        mails = [found(f"write to {name} {sign} example.com now") for name in ("ann", "b.lee7") for sign in ("(at)", "[at]")]
+        assert sum("<PHONE>" in t for t in phones) >= 45
+        assert all("<EMAIL>" in t for t in mails)
+        for plain in ("order 48151623 of 2024-01-15", "in 1999 and 2001", "a total of 12,345,678", "meet (at) noon",
+                      "on 15/03/2019 we met", "page 1234567890"):
+            assert found(plain) == plain
+
+
+def test_mix_meets_given_targets_and_keeps_given_topics(spark):
+    rows = [(i, "word " * (1 + i % 7), ("en", "de", "fr")[i % 3], f"s{i % 2}", ("x", "y")[i % 5 > 0]) for i in range(6000)]
+    docs = spark.createDataFrame([*rows, (None, "word", "en", "s0", "x")], "doc_id long, text string, lang string, source string, topic string")
+    targets = {"lang": {"en": 3, "de": 1}, "topic": {"x": 0.4, "y": 0.6}}
+    mixed = mixing.mix_documents(docs, keep_share=0.3, targets=targets).cache()
+    assert mixed.count() == 6001 and mixed.filter("lang = 'fr' and selected").count() == 0
+    taken = mixed.agg(F.sum(F.col("n_tokens") * F.col("probability"))).first()[0]
+    for dimension, shares in targets.items():
+        weights = dict(mixed.groupBy(dimension).agg(F.sum(F.col("n_tokens") * F.col("probability")) / taken).collect())
+        for value, share in shares.items():
+            assert weights[value] == pytest.approx(share / sum(shares.values()), abs=0.01)
