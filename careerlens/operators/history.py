@@ -62,10 +62,11 @@ def currently_working_count(jobs: DataFrame) -> DataFrame:
     return people_working(jobs).agg(F.count_if("working").alias("n_working"))
 
 
-def latest_job_listing(jobs: DataFrame, top_k: int = 10) -> DataFrame:
+def latest_job_listing(jobs: DataFrame, top_k: int = 10, is_latest: bool = False) -> DataFrame:
     """Latest job per person, the first ``top_k`` by last name descending
-    (null last), first name ascending (null first), then id."""
-    return latest_job(jobs).orderBy(
+    (null last), first name ascending (null first), then id.  ``is_latest`` tells
+    that ``jobs`` holds the latest jobs already."""
+    return (jobs if is_latest else latest_job(jobs)).orderBy(
         F.col("lastName").desc_nulls_last(),
         F.col("firstName").asc_nulls_first(),
         F.col("id").asc_nulls_first(),
@@ -103,9 +104,10 @@ def top_salaries(jobs: DataFrame, top_k: int = 10) -> DataFrame:
     return jobs.orderBy(*_salary_rank(jobs)).limit(top_k)
 
 
-def top_current_earner(jobs: DataFrame, top_k: int = 1) -> DataFrame:
-    """Who earns most in their current job: one row even when several tie."""
-    working = currently_working(jobs)
+def top_current_earner(jobs: DataFrame, top_k: int = 1, is_latest: bool = False) -> DataFrame:
+    """Who earns most in their current job: one row even when several tie.
+    ``is_latest`` tells that ``jobs`` holds each person's latest job already."""
+    working = jobs.filter(F.col("toDate").isNull()) if is_latest else currently_working(jobs)
     return working.orderBy(*_salary_rank(working)).limit(top_k)
 
 

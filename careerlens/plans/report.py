@@ -30,7 +30,7 @@ from careerlens.schema import PROFILE_SCHEMA
 from careerlens.session import build_session, path_exists
 from careerlens.sources.json_lines import read_profiles_json
 from careerlens.sources.tables import load_job_rows, load_profiles
-from careerlens.sources.year_parquet import write_by_year
+from careerlens.sources.year_parquet import read_by_year, write_by_year
 
 HEADLINE_COLUMNS = ("n_profiles", "avg_salary", "n_working", "top_title", "bottom_title", "popular_title_2019")
 
@@ -54,10 +54,12 @@ def title_answers(jobs: DataFrame) -> DataFrame:
     )
 
 
-def headline(jobs: DataFrame, n_profiles: DataFrame | None = None) -> DataFrame:
+def headline(jobs: DataFrame, n_profiles: DataFrame | None = None, latest: DataFrame | None = None) -> DataFrame:
     """One row of headline answers over flat jobs: one aggregate by title, one
-    by person and, if given, the number of records."""
-    people = hi.people_working(jobs).agg(F.count("id").alias("n_people"), F.count_if("working").alias("n_working"))
+    by person and, if given, the number of records.  With each person's
+    ``latest`` job at hand, who works is read from it."""
+    working = hi.people_working(jobs) if latest is None else latest.select("id", F.col("toDate").isNull().alias("working"))
+    people = working.agg(F.count("id").alias("n_people"), F.count_if("working").alias("n_working"))
     rows = [title_answers(jobs), people, *([n_profiles] if n_profiles is not None else [])]
     one_row = jobs.sparkSession.range(1).select(
         *[row.select(F.struct("*")).scalar().alias(f"part{i}") for i, row in enumerate(rows)])
@@ -114,29 +116,34 @@ def run_profile_report(spark: SparkSession, input_path: str, output_path: str,
     else:
         raise ValueError(f"unknown input format: {input_format}")
     jobs = flatten_jobs(profiles).persist(storage_level)
+    # Each person's latest and best-paid job are worked out once: the former is
+    # kept for its four questions, the latter is previewed from what was written.
+    latest = hi.latest_job(jobs).persist(storage_level)
     try:
+        if show:
+            print("profile schema:")
+            profiles.printSchema()
+            print("jobs schema:")
+            jobs.printSchema()
+        write_by_year(hi.best_paid_job(jobs), output_path)
         answers = {
             "avg_salary_by_person": sal.avg_salary_by_person(jobs, 10),
             "top_paying_titles": sal.top_paying_titles(jobs, 5),
             "bottom_paying_titles": sal.bottom_paying_titles(jobs, 5),
-            "top_current_earner": hi.top_current_earner(jobs, 1),
+            "top_current_earner": hi.top_current_earner(latest, 1, is_latest=True),
             "popular_titles": pop.popular_titles(jobs, 2019, 1),
-            "latest_job_listing": hi.latest_job_listing(jobs, 10),
-            "best_paid_job": hi.best_paid_job(jobs),
+            "latest_job_listing": hi.latest_job_listing(latest, 10, is_latest=True),
+            "best_paid_job": read_by_year(spark, output_path),
         }
-        head = headline(jobs, qa.profile_count(profiles)).select(*HEADLINE_COLUMNS)
+        head = headline(jobs, qa.profile_count(profiles), latest).select(*HEADLINE_COLUMNS)
         row = head.first()  # while the jobs are still cached
         if show:
-            print("profile schema:")
-            profiles.printSchema()
-            print("jobs schema:")
-            jobs.printSchema()
             for name, answer in answers.items():
                 print(f"{name}:")
                 answer.show(10, truncate=False)
             print("headline:", row.asDict())
-        write_by_year(answers["best_paid_job"], output_path)
     finally:
+        latest.unpersist()
         jobs.unpersist()
     return ReportResult(headline=spark.createDataFrame([row], head.schema), answers=answers, output_path=output_path)
 

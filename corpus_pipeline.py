@@ -26,10 +26,11 @@ from careerlens.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose posterior quality is high enough."""
+    """Documents whose posterior quality is high enough.  Those without a
+    ``doc_id`` stay if any of them is good."""
     kept = unused_name(docs, "kept_id")
     good = score_documents(docs).filter("kept").select(F.col("doc_id").alias(kept))
-    return docs.join(good, docs["doc_id"] == F.col(kept), "left_semi")
+    return docs.join(good, docs["doc_id"].eqNullSafe(F.col(kept)), "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
