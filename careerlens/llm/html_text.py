@@ -7,10 +7,13 @@ have, belong to the template; the rest are slots with content.  Every page of
 the host then gives the blocks of its article that aren't the template's.
 Copies of an article count once, however many pages of a host they fill.
 Menus, footers, adverts, forms, comments and the like are left out by their
-elements and class names too, which also serves hosts with too few pages.
+elements and class names too, which also serves hosts with fewer than four
+different articles: what so few share may be their content, so they get no
+template.
 
 White space inside a block becomes one space and blocks are joined by a line
-feed.  A null or empty page has an empty text.  Hosts with a large share of
+feed.  A null or empty page has an empty text, an empty table gives an empty
+result, and rows that repeat a ``page_id`` each give a row.  Hosts with a large share of
 all pages cost no more than others to learn, and their pages aren't gathered.
 """
 
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlens.llm.html_tree import Element, main_blocks, match_trees, parse_page
+from careerlens.llm.html_tree import Element, constant_texts, main_blocks, parse_page
 from careerlens.llm.tables import load_pages, staged
 
 #: Different articles per host that are aligned, and how many a template needs.
@@ -35,7 +38,7 @@ LONG_BLOCK = 0.25
 
 def block_key(block: Element) -> str:
     """Names a block by its place in the page and its text."""
-    return hashlib.blake2b(f"{block.path}\n{block.text}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+    return hashlib.blake2b(block.path + block.text.encode("utf-8", "replace"), digest_size=12).hexdigest()
 
 
 def induce_template(pages: list[str]) -> list[str]:
@@ -45,7 +48,7 @@ def induce_template(pages: list[str]) -> list[str]:
         return []
     first, constant = trees[0], None
     for other in trees[1:]:
-        same = {id(a): a for a, b in match_trees(first, other) if a.tag == "#text" and a.text == b.text}
+        same = {id(block): block for block in constant_texts(first, other)}
         constant = same if constant is None else {k: v for k, v in constant.items() if k in same}
     return sorted({block_key(block) for block in constant.values()})
 

@@ -1,10 +1,14 @@
 """A web page as a tree of elements and text blocks, and the alignment of two
-such trees by simple tree matching."""
+such trees by simple tree matching.  No step recurses, so pages may nest as
+deeply as they like."""
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -20,12 +24,17 @@ SELF_ENDING = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr"}, "th
 
 @dataclass
 class Element:
-    """An element, or a text block (``tag`` is ``#text``)."""
+    """An element, or a text block (``tag`` is ``#text``).
+
+    ``path`` is a hash of the blocks around it, so it has the same size however
+    deep the page is; ``digest`` is equal for equal elements with equal contents.
+    """
 
     tag: str
-    marks: str = ""
+    marks: frozenset[str] = frozenset()
     text: str = ""
-    path: str = ""
+    path: bytes = b""
+    digest: int = 0
     children: list[Element] = field(default_factory=list)
 
 
@@ -34,6 +43,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#page")
         self.open = [self.root]
+        self.elements = [self.root]
         self.words: list[str] = []
 
     def end_block(self) -> None:
@@ -42,11 +52,17 @@ class _Builder(HTMLParser):
         if text:
             # A block belongs to the nearest element that starts blocks.
             owner = next(e for e in reversed(self.open) if e.tag in BLOCKS or e is self.root)
-            owner.children.append(Element("#text", text=text, path=owner.path))
+            self._add(owner, Element("#text", text=text, path=owner.path))
+
+    def _add(self, parent: Element, element: Element) -> None:
+        parent.children.append(element)
+        self.elements.append(element)
 
     def close(self) -> None:
         super().close()
         self.end_block()
+        for e in reversed(self.elements):  # children come after their parents
+            e.digest = hash((e.tag, e.marks, e.text, tuple(c.digest for c in e.children)))
 
     def _pop(self, tag: str, until: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -67,10 +83,12 @@ class _Builder(HTMLParser):
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs}
-        marks = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower().strip()
-        parent = self.open[-1]
-        element = Element(tag, marks, path=f"{parent.path}/{tag}.{marks}" if tag in BLOCKS else parent.path)
-        parent.children.append(element)
+        marks = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower().split()
+        parent, path = self.open[-1], self.open[-1].path
+        if tag in BLOCKS:
+            path = blake2b(path + " ".join([tag, *marks]).encode("utf-8", "replace"), digest_size=12).digest()
+        element = Element(tag, frozenset(marks), path=path)
+        self._add(parent, element)
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -96,41 +114,82 @@ def parse_page(html: str | None) -> Element:
     return builder.root
 
 
-def match_trees(one: Element, other: Element) -> list[tuple[Element, Element]]:
-    """The pairs of nodes in the largest order-keeping alignment of two trees.
-
-    Roots must have the same tag; the children's best alignment is found by
-    dynamic programming over both lists.
+def _anchors(one: list[Element], other: list[Element]) -> list[tuple[int, int]]:
+    """Places of equal children in the longest order-keeping selection, among
+    those that each list has once."""
+    counts = Counter(c.digest for c in one), Counter(c.digest for c in other)
+    places = {c.digest: j for j, c in enumerate(other) if counts[1][c.digest] == 1}
+    pairs = [(i, places[c.digest]) for i, c in enumerate(one) if counts[0][c.digest] == 1 and c.digest in places]
+    ends: list[int] = []  # the least place that a selection of each length ends with
+    chosen, before = [], []
+    for n, (_, j) in enumerate(pairs):
+        at = bisect_left(ends, j)
+        before.append(chosen[at - 1] if at else -1)
+        ends[at: at + 1], chosen[at: at + 1] = [j], [n]
+    found, n = [], chosen[-1] if chosen else -1
+    while n >= 0:
+        found.append(pairs[n])
+        n = before[n]
+    return found[::-1]
+
+
+def match_children(one: list[Element], other: list[Element]) -> Iterator[tuple[Element, Element]]:
+    """An order-keeping alignment of two lists of elements, in near linear time.
+
+    Equal children are matched first; between them each child takes the next one
+    that is equal, or else the next of its kind.
+    """
+    i = j = 0
+    for end_i, end_j in [*_anchors(one, other), (len(one), len(other))]:
+        places = defaultdict(list)
+        for at in range(j, end_j):
+            places[other[at].digest].append(at)
+            places[other[at].tag, other[at].marks].append(at)
+        for child in one[i:end_i]:
+            for key in (child.digest, (child.tag, child.marks)):
+                own = places.get(key, [])
+                at = bisect_left(own, j)
+                if at < len(own):
+                    yield child, other[own[at]]
+                    j = own[at] + 1
+                    break
+        if end_i < len(one):
+            yield one[end_i], other[end_j]
+        i, j = end_i + 1, end_j + 1
+
+
+def constant_texts(one: Element, other: Element) -> Iterator[Element]:
+    """Text blocks of ``one`` that a tree matching finds unchanged in ``other``.
+
+    Trees are matched from the root down: elements match if tag and class names are
+    equal, and their children are aligned in order.
     """
-    if (one.tag, one.marks) != (other.tag, other.marks):
-        return []
-    a, b = one.children, other.children
-    pairs = [[match_trees(x, y) for y in b] for x in a]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a)):
-        for j in range(len(b)):
-            # Equal texts are worth more, so constants align with themselves.
-            worth = sum(2 if x.text == y.text else 1 for x, y in pairs[i][j])
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + worth)
-    found, i, j = [(one, other)], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found += pairs[i][j]
-    return found
+    waiting = [(one, other)]
+    while waiting:
+        a, b = waiting.pop()
+        if a.digest == b.digest:
+            if a.tag == "#text":
+                yield a
+            waiting.extend((c, c) for c in a.children)
+        elif (a.tag, a.marks) == (b.tag, b.marks):
+            waiting.extend(match_children(a.children, b.children))
 
 
 ASIDE_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "nav", "noscript", "script", "select", "style",
     "svg", "template", "textarea",
 }
-ASIDE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])")
+#: Class names, ids and roles of elements beside the article, compared whole.
+ASIDE_MARKS = frozenset("""
+    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list
+    comment-form comment-section commentlist comments-area comments-section consent cookie cookies cookie-banner
+    cookie-consent cookie-notice disqus_thread footer menu modal nav navbar navigation newsletter notice notices popup
+    promo promotion related related-articles related-posts respond share sharing share-buttons sidebar site-footer
+    site-header site-nav skip-link social social-links sponsor sponsored subscribe toolbar widget widgets
+    contentinfo complementary search dialog alert
+""".split())
+#: Elements that hold the article and are never left out for their class names.
+ARTICLE_TAGS = {"html", "body", "main", "article"}
 
 
 def main_blocks(root: Element) -> list[Element]:
@@ -144,8 +203,9 @@ def main_blocks(root: Element) -> list[Element]:
         if node.tag == "#text":
             (inside if in_article else outside).append(node)
             continue
-        if node.tag in ASIDE_TAGS or ASIDE_MARKS.search(node.marks) or (node.tag == "header" and not in_article):
+        if node.tag not in ARTICLE_TAGS and (
+                node.tag in ASIDE_TAGS or node.marks & ASIDE_MARKS or node.tag == "header" and not in_article):
             continue
-        in_article = in_article or node.tag in ("article", "main") or "main" in node.marks.split()
+        in_article = in_article or node.tag in ("article", "main") or "main" in node.marks
         stack.extend((child, in_article) for child in reversed(node.children))
     return inside or outside

@@ -10,10 +10,10 @@ on, so each entry is rewritten only as often as the index doubles.
 Documents are then scanned against the merged levels.  A suffix that only
 occurs with the same bytes is repeated as a whole.  Where equal anchors stand
 in differing surroundings, one suffix of each kind is cut out and its strings
-are compared one by one.  Groups with very common anchors are split, so no
-task gathers one whole.
+are compared one by one.  For very common anchors the strings are counted
+instead, so no task gathers a group whole and work grows with the texts alone.
 
-A null text counts as empty.  Rows that repeat a ``doc_id`` must repeat its text.
+A null text counts as empty, and an empty table gives an empty result.  Rows that repeat a ``doc_id`` must repeat its text.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens.llm.suffixes import hash_strings, sample_suffixes
-from careerlens.llm.tables import load_documents, pair_blocks, staged, whole_groups
+from careerlens.llm.tables import load_documents, staged, whole_groups
 
-#: Differing surroundings of one anchor that are compared at once.
+#: Differing surroundings of one anchor that one place compares.
 BLOCK = 4096
 SPANS = "doc_id long, first long, after long"
 
@@ -83,28 +83,51 @@ class SuffixIndex:
         return counted.filter(F.col("copies") > 1).select("anchor", (F.col("least") == F.col("greatest")).alias("uniform"))
 
 
+def _piece_strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and place in its document of every string of ``length`` bytes in some pieces."""
+    hashes = [hash_strings(b, 0, len(b) - length + 1, length) for b in rows["piece"]]
+    sizes = [len(h) for h in hashes]
+    at = np.concatenate([np.arange(n) for n in sizes]) + np.repeat(rows["start"].to_numpy(), sizes)
+    return np.concatenate(hashes), np.repeat(np.arange(len(rows)), sizes), at
+
+
+def _spans_of(again: np.ndarray, row: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) -> pd.DataFrame:
+    """One span for neighbouring repeated strings of a piece."""
+    begins = again & ~np.concatenate([[False], again[:-1] & (row[1:] == row[:-1])])
+    ends = again & ~np.concatenate([again[1:] & (row[1:] == row[:-1]), [False]])
+    return pd.DataFrame({"doc_id": docs[row[begins]], "first": at[begins], "after": at[ends] + length})
+
+
 def _compare_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """Spans of the strings that two or more pieces with one anchor share."""
+    """Spans of the strings that two or more pieces with one anchor share.
+
+    The pieces of an anchor with up to ``BLOCK`` of them are compared in one
+    place.  For more common anchors each string is counted on its own by its
+    hash, with a partial aggregate, so work grows with the pieces and none are paired.
+    """
+    hot = staged(pieces.groupBy("anchor").count().filter(F.col("count") > BLOCK).select("anchor"), "hot-anchors")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["anchor", "pair"]):
-            hashes = [hash_strings(b, 0, len(b) - length + 1, length) for b in rows["piece"]]
-            sizes = [len(h) for h in hashes]
-            # The pairs of one hot group repeat its pieces, so they are told apart.
-            group = np.repeat(rows["pair"].to_numpy(), sizes).astype(np.uint64)
-            keys = np.concatenate(hashes) ^ (group * np.uint64(0x9E3779B97F4A7C15))
-            _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-            again = counts[inverse] > 1
-            at = np.concatenate([np.arange(n) for n in sizes]) + np.repeat(rows["start"].to_numpy(), sizes)
-            row = np.repeat(np.arange(len(rows)), sizes)
-            # Neighbouring repeated strings of one piece make one span.
-            begins = again & ~np.concatenate([[False], again[:-1] & (row[1:] == row[:-1])])
-            ends = again & ~np.concatenate([again[1:] & (row[1:] == row[:-1]), [False]])
-            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row[begins]],
-                                "first": at[begins], "after": at[ends] + length})
-
-    return pair_blocks(pieces, "anchor", "content", BLOCK).repartition("anchor", "pair").sortWithinPartitions(
-        "anchor", "pair").select("doc_id", "anchor", "pair", "start", "piece").mapInPandas(compare, SPANS)
+        for rows in whole_groups(batches, ["anchor"]):
+            hashes, row, at = _piece_strings(rows, length)
+            _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            yield _spans_of(counts[inverse] > 1, row, at, rows["doc_id"].to_numpy(), length)
+
+    few = pieces.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").select(
+        "doc_id", "anchor", "start", "piece").mapInPandas(compare, SPANS)
+
+    def list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), 500):  # a piece has some hundred strings
+                part = rows.iloc[at: at + 500]
+                hashes, row, place = _piece_strings(part, length)
+                yield pd.DataFrame({"string": hashes.view(np.int64), "doc_id": part["doc_id"].to_numpy()[row], "first": place})
+
+    strings = staged(pieces.join(hot, "anchor", "left_semi").select("doc_id", "start", "piece").mapInPandas(
+        list_strings, "string long, doc_id long, first long"), "hot-strings")
+    common = strings.groupBy("string").count().filter("count > 1").select("string")
+    return few.union(strings.join(common, "string", "left_semi").select(
+        "doc_id", "first", (F.col("first") + length).alias("after")))
 
 
 def repeated_spans(docs: DataFrame, length: int, batches: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from careerlens.llm import (bpe, fingerprints, html_text, lexicon, mixing, private_data, quality, repeats, sharding,
+from careerlens.llm import (bpe, fingerprints, html_text, html_tree, lexicon, mixing, private_data, quality, repeats, sharding,
                             simhash, token_counts)
 from careerlens.llm.boosting import BoostedTrees
 
@@ -354,3 +355,31 @@ def test_mix_meets_given_targets_and_keeps_given_topics(spark):
         weights = dict(mixed.groupBy(dimension).agg(F.sum(F.col("n_tokens") * F.col("probability")) / taken).collect())
         for value, share in shares.items():
             assert weights[value] == pytest.approx(share / sum(shares.values()), abs=0.01)
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "comments-open", "cookies-enabled", "navy-theme", "share-price", "ad"])
+def test_class_names_of_the_page_hide_no_article(name):
+    for page in (f"<body class='{name}'><article><p>Hello world</p></article></body>",
+                 f"<body><main class='{name}'><p>Hello world</p></main></body>"):
+        assert [b.text for b in html_tree.main_blocks(html_tree.parse_page(page))] == ["Hello world"]
+
+
+def test_long_and_deep_pages_are_aligned_in_time(spark):
+    deep = ["<div>" * 3000 + f"Story {i}" for i in range(5)]
+    wide = ["".join(f"<p>{'same' if n % 2 else i} {n}</p>" for n in range(20_000)) for i in range(5)]
+    unclosed = ["<div class='some long class name'>" * 20_000 + str(i) for i in range(5)]
+    started = time.monotonic()
+    for pages in (deep, wide, unclosed):
+        html_text.induce_template(pages)
+    assert time.monotonic() - started < 60
+    assert len(html_text.induce_template(wide)) == 10_000
+
+
+def test_template_goes_without_telling_tags(spark):
+    # Made-up pages of one host; no tag or class name tells the template from the story.
+    pages = [(i % 9, f"https://a.example.com/{i}", f"<div><p>All about tea</p><p>Story {i % 9} begins.</p><div><p>It goes on, {i % 9}.</p>"
+                                               "<p>Read us daily</p></div></div><p>Made in Town</p>") for i in range(10)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = [tuple(r) for r in html_text.extract_pages(df).select("page_id", "text").collect()]
+    assert sorted(got) == sorted((i % 9, f"Story {i % 9} begins.\nIt goes on, {i % 9}.") for i in range(10))
+    assert html_text.extract_pages(df.limit(0)).count() == 0
