@@ -35,6 +35,11 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _whole_number(digits: str) -> int:
+    """A JSON integer; one of too many digits for 64 bits only keeps being too large."""
+    return int(digits) if len(digits) <= 20 else _LONG_MAX + 1
+
+
 def _real_day(text: str) -> bool:
     if not _DATE_TEXT.fullmatch(text):
         return False
@@ -48,7 +53,7 @@ def _real_day(text: str) -> bool:
 def line_reason(text: str) -> str | None:
     """None for a valid line, else the first failing check's reason."""
     try:
-        record = json.loads(text, parse_constant=_reject_constant)
+        record = json.loads(text, parse_constant=_reject_constant, parse_int=_whole_number)
     except (ValueError, RecursionError):
         return MALFORMED
     if not isinstance(record, dict):

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 # report promises should be several standard deviations wide.
 # rsd 0.01 -> p = 14, true rsd 0.8%: a 5% bound is about 6 deviations.
 RSD_TITLES = 0.01
-# rsd 0.0065 -> p = 15, true rsd 0.57%: a 2% bound is about 3.5
-# deviations, at a quarter of the memory of p = 17.
-RSD_PEOPLE = 0.0065
+# rsd 0.0046 -> p = 16, true rsd 0.41%: a 2% bound is about 5 deviations.
+RSD_PEOPLE = 0.0046
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -89,12 +89,12 @@ def salary_prediction(spark: SparkSession, tables_dir: str, model_path: str | No
     """Predicted salaries for the jobs whose salary is missing.
 
     Fits and saves the model; the hold-out comparison with the per-title
-    median is logged and available from :func:`salary_model_report`.
+    median is printed and available from :func:`salary_model_report`.
     """
     result, features = salary_model(spark, tables_dir, model_path)
     row = result.metrics.first()
-    log.info("salary model hold-out: model error %.4f, title-median error %.4f over %d rows",
-             row["model_error"], row["baseline_error"], row["n_holdout"])
+    print(f"salary model hold-out: model error {row['model_error']}, "
+          f"title-median error {row['baseline_error']} over {row['n_holdout']} rows")
     return models.predict_missing_salaries(result.model, features)
 
 
