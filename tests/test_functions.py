@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from careerlens.functions import is_blank, month_start, normalize_title, start_year, started_in_years
+from careerlens.functions.validation import line_reason
+from careerlens.sources.json_lines import parse_profile_lines
+from careerlens.streaming.intake import unparsable
 
 
 def test_year_ranges(spark):
@@ -34,3 +37,16 @@ def test_title_normalisation_and_blanks(spark):
     blanks = [r[0] for r in df.select(is_blank("title")).collect()]
     assert blanks == [False, False, False, True, True, True, False, False]
     assert df.filter(F.col("title").isNull()).count() == 1
+
+
+def test_too_long_salaries_are_a_wrong_type():
+    line = '{"id": "1", "profile": {"firstName": "A", "lastName": "B", "jobHistory": [{"salary": %s}]}}'
+    assert line_reason(line % ("9" * 5000)) == line_reason(line % 2 ** 63) == "bad_type"
+    assert line_reason(line % (2 ** 63 - 1)) is None
+
+
+def test_only_what_is_no_object_is_unparsable(spark):
+    lines = ["{}", '{"other": 1}', "[1]", "5", '{"id": "5", broken', "nonsense"]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    found = parse_profile_lines(rows, keep=("line_id", "line")).filter(unparsable())
+    assert {r.line_id for r in found.collect()} == {2, 3, 4, 5}
