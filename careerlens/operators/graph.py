@@ -23,55 +23,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_e
 
     ``edges`` has columns ``src``, ``dst``, ``weight`` (self-loops allowed).
     Nodes are every ``src`` and ``dst``.  Rank mass of nodes without
-    out-edges is spread evenly over all nodes.  Iterates the fixed point
-    ``r_b = (1-d)/N + d * (sum_a r_a w_ab / W_a + dangling / N)`` until the
-    L1 change over ``check_every`` iterations falls below ``tol``; with a
-    damping under 1, which is required, it always does.
-    Returns ``node``, ``rank`` (ranks sum to 1).
+    out-edges is spread evenly over all nodes.  That only scales all ranks
+    alike, so the steps iterate ``x_b = 1/N + d * sum_a x_a w_ab / W_a`` and the
+    result is scaled to sum to 1.  Steps end when ``check_every`` of them change
+    the ranks by less than ``tol`` in total; with a damping under 1, which is
+    required, they always do.  Returns ``node``, ``rank``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be in [0, 1): {damping}")
     ensure_checkpoint_dir(edges.sparkSession)
     agg_edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = agg_edges.groupBy("src").agg(F.sum("w").alias("w_out"))
-    probs = agg_edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    nodes = (
-        agg_edges.select(F.col("src").alias("node"))
-        .union(agg_edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
-    )
+    probs = agg_edges.join(out_w, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p")).checkpoint()
+    nodes = probs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint()
     n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    base = (1.0 - damping) / n
-    cached: list[DataFrame] = []
-    while True:
+    base = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("rank"))
+    ranks, change = base, float("inf") if n else 0.0
+    while change >= tol:
         previous = ranks
         for _ in range(check_every):
-            # Mass of nodes without out-edges, spread evenly: one scalar.
-            dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-            contrib = (
-                probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-            )
-            ranks = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            ).persist()
-            cached.append(ranks)
+            received = probs.join(ranks.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("rank"))
+            ranks = received.union(base).groupBy("node").agg(F.sum("rank").alias("rank"))
         ranks = ranks.checkpoint()
-        for frame in cached:
-            frame.unpersist()
-        cached.clear()
-        delta = ranks.join(previous.select("node", F.col("rank").alias("r0")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("r0")))).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        # No rank ever shrinks here, so the sums tell the whole change.
+        total, before = (r.agg(F.sum("rank")).first()[0] for r in (ranks, previous))
+        change = (total - before) / total
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total or 1.0)).alias("rank"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

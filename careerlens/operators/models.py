@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,16 +69,16 @@ def _trainable(features: DataFrame) -> DataFrame:
     return features.filter(F.col("salary").between(MIN_SALARY, MAX_SALARY))
 
 
-def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Indexing, one-hot encoding and a linear model of log salary."""
-    year_bucket = "year"
+def salary_pipeline(reg_param: float = 0.01, hashed_size: int = 1 << 15) -> Pipeline:
+    """A linear model of log salary.
+
+    Titles and locations are hashed to ``hashed_size`` features, so the model
+    has a fixed size and no list of all titles is gathered on the driver.
+    """
     stages = [
-        StringIndexer(inputCols=["title_key", "location_key"], outputCols=["title_ix", "location_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["title_ix", "location_ix"], outputCols=["title_vec", "location_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["title_vec", "location_vec", year_bucket, "pos", "n_hist", "n_earlier",
-                                   "no_date"], outputCol="features"),
+        FeatureHasher(inputCols=["title_key", "location_key"], outputCol="labels", numFeatures=hashed_size),
+        VectorAssembler(inputCols=["labels", "year", "pos", "n_hist", "n_earlier", "no_date"],
+                        outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_salary", predictionCol="log_pred",
                          regParam=reg_param, elasticNetParam=0.0, maxIter=100, loss="huber"),
     ]

@@ -2,13 +2,16 @@
 shared placeholder id, describe the same person.
 
 Records are compared through shared job evidence rather than all against
-all.  Each record yields tokens (normalised last name, start date,
-normalised title) for its dated, titled jobs; two records become a
-candidate pair only if they share a token, found with a join on the token.
-A pair matches when the shared tokens cover at least ``min_overlap`` of the
-smaller record's tokens and the first names agree after normalisation (or
-one is a prefix of the other, to allow short spellings).  Matches are
-closed transitively with connected components.
+all.  Each record has tokens (normalised last name, start date, normalised
+title) for its dated, titled jobs.  A pair matches when the shared tokens cover
+at least ``min_overlap`` of the smaller record's tokens and the first names
+agree after normalisation (or one is a prefix of the other, to allow short
+spellings).  Matches are closed transitively with connected components.
+
+Common tokens seldom have to meet in pairs.  Records with the same tokens and
+first name match by definition, so one of them stands for all.  The smaller record of
+a match shares at least one of its rarest tokens, so only those are looked up
+among the other records; no match is lost.
 
 Exact copies of a record collapse to one record key (a digest of the whole
 record), so they resolve together without pairing.
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.text import normalize_title
 from careerlens.operators.graph import connected_components
+from careerlens.session import ensure_checkpoint_dir
 
 
 def _name(c: Column) -> Column:
@@ -51,27 +55,44 @@ def record_names(records: DataFrame) -> DataFrame:
     ).dropDuplicates(["rec"])
 
 
+def token_sets(tokens: DataFrame, names: DataFrame) -> DataFrame:
+    """(rec, first, tokens, alike): each record's tokens, rarest first.
+
+    Records without a first name are left out, as a missing name says nothing.
+    ``alike`` is the least record with the same tokens and first name.
+    """
+    often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    sets = tokens.join(often, "token").groupBy("rec").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("n", "token"))), lambda t: t["token"]).alias("tokens"))
+    named = names.select("rec", _name(F.col("firstName")).alias("first")).filter(F.col("first") != "")
+    keyed = sets.join(named, "rec").withColumn("content", F.sha2(F.to_json(F.struct("first", "tokens")), 256))
+    least = keyed.groupBy("content").agg(F.min("rec").alias("alike"))
+    return keyed.join(least, "content").select("rec", "first", "tokens", "alike")
+
+
 def match_pairs(tokens: DataFrame, names: DataFrame, min_overlap: float = 0.5, min_shared: int = 2) -> DataFrame:
-    """Record pairs (rec_a < rec_b) judged to be the same person."""
-    sizes = tokens.groupBy("rec").agg(F.count(F.lit(1)).alias("n_tok"))
-    shared = (
-        tokens.alias("a").join(tokens.alias("b"), "token")
-        .filter(F.col("a.rec") < F.col("b.rec"))
-        .groupBy(F.col("a.rec").alias("rec_a"), F.col("b.rec").alias("rec_b"))
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    first = names.select("rec", "id", _name(F.col("firstName")).alias("first"))
-    fa = first.select(F.col("rec").alias("rec_a"), F.col("id").alias("id_a"), F.col("first").alias("fa"))
-    fb = first.select(F.col("rec").alias("rec_b"), F.col("id").alias("id_b"), F.col("first").alias("fb"))
-    sa = sizes.select(F.col("rec").alias("rec_a"), F.col("n_tok").alias("na"))
-    sb = sizes.select(F.col("rec").alias("rec_b"), F.col("n_tok").alias("nb"))
-    scored = shared.join(sa, "rec_a").join(sb, "rec_b").join(fa, "rec_a").join(fb, "rec_b")
-    # A missing name says nothing, and one shared job may be chance.
-    names_agree = (F.col("fa") != "") & (F.col("fb") != "") & (
-        F.col("fa").startswith(F.col("fb")) | F.col("fb").startswith(F.col("fa")))
-    enough = (F.col("shared") >= min_shared) & (
-        F.col("shared") >= F.lit(min_overlap) * F.least("na", "nb"))
-    return scored.filter(enough & names_agree).select("rec_a", "rec_b", "id_a", "id_b", "shared")
+    """Record pairs (rec_a < rec_b) that link all records of one person.
+
+    Records alike in tokens and first name are linked to the least of them,
+    which alone is compared with others.
+    """
+    ensure_checkpoint_dir(tokens.sparkSession)
+    sets = token_sets(tokens, names).filter(F.size("tokens") >= min_shared).checkpoint()
+    copies = sets.filter(F.col("rec") != F.col("alike")).select(F.col("alike").alias("rec_a"), F.col("rec").alias("rec_b"))
+    single = sets.filter(F.col("rec") == F.col("alike")).select("rec", "first", "tokens", F.size("tokens").alias("n"))
+    # One shared job may be chance.
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.lit(min_overlap) * F.col("n"))).cast("int")
+    rarest = single.select("rec", "n", F.explode(F.slice("tokens", F.lit(1), F.col("n") - needed + 1)).alias("token"))
+    held = single.select("rec", "n", F.explode("tokens").alias("token"))
+    near = rarest.alias("a").join(held.alias("b"), "token").filter(
+        (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.rec") != F.col("b.rec")))
+    ).select(F.least("a.rec", "b.rec").alias("rec_a"), F.greatest("a.rec", "b.rec").alias("rec_b")).distinct()
+    one, other = (single.select(*[F.col(c).alias(f"{c}_{side}") for c in single.columns]) for side in "ab")
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    names_agree = F.col("first_a").startswith(F.col("first_b")) | F.col("first_b").startswith(F.col("first_a"))
+    matched = near.join(one, "rec_a").join(other, "rec_b").filter(
+        names_agree & (shared >= min_shared) & (shared >= F.lit(min_overlap) * F.least("n_a", "n_b")))
+    return matched.select("rec_a", "rec_b").unionByName(copies)
 
 
 def resolve_people(profiles: DataFrame) -> DataFrame:

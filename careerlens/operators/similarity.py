@@ -7,8 +7,11 @@ set gets ``bands * rows`` MinHash values; people that agree on all
 For Jaccard similarity J a pair becomes a candidate with probability
 ``1 - (1 - J**rows)**bands`` -- above 0.999 at J = 0.8 with the defaults --
 and every candidate is then checked with its exact Jaccard, so no reported
-pair is wrong.  Only people with equal band signatures meet, so the work
-grows with the number of similar pairs, not with the square of the people.
+pair is wrong.
+
+People with equal title sets share one career.  Careers are compared, not
+people, so a career that thousands follow is hashed once and meets each other
+career once; its people are paired only in the result.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careerlens.session import ensure_checkpoint_dir
+
 BANDS = 20
 ROWS = 5
 
@@ -55,8 +60,8 @@ def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Data
 
 
 def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs (id_a < id_b) whose title sets have Jaccard >= ``threshold``,
-    with the exact Jaccard."""
+    """Pairs (id_a < id_b) of different ``titles`` whose Jaccard is at least
+    ``threshold``, with the exact Jaccard."""
     b = minhash_bands(sets, bands, rows)
     cand = (
         b.alias("a").join(b.alias("b"), ["band", "bucket"])
@@ -75,4 +80,13 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS, r
 
 def similar_career_pairs(jobs: DataFrame, threshold: float = 0.8, min_titles: int = 3) -> DataFrame:
     """People whose sets of job titles are nearly the same."""
-    return similar_pairs(title_sets(jobs, min_titles), threshold)
+    ensure_checkpoint_dir(jobs.sparkSession)
+    people = title_sets(jobs, min_titles).withColumn("career", F.sha2(F.to_json("titles"), 256)).checkpoint()
+    careers = people.groupBy("career").agg(F.first("titles").alias("titles"))
+    same = careers.select(F.col("career").alias("id_a"), F.col("career").alias("id_b"), F.lit(1.0).alias("jaccard"))
+    alike = similar_pairs(careers.withColumnRenamed("career", "id"), threshold).unionByName(same)
+    one, other = (people.select(F.col("career").alias(f"id_{side}"), F.col("id").alias(side)) for side in "ab")
+    # People of one career meet twice, those of two careers once, in any order.
+    return alike.join(one, "id_a").join(other, "id_b").filter(
+        (F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b"))
+    ).select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "jaccard")

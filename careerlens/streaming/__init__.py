@@ -8,6 +8,7 @@ written per micro-batch id (a replayed batch overwrites its own folder).
 """
 
 from careerlens.streaming.intake import (
+    compact_log,
     read_latest,
     read_lines_stream,
     start_current_profiles,
@@ -18,6 +19,7 @@ from careerlens.streaming.intake import (
 )
 
 __all__ = [
+    "compact_log",
     "read_latest",
     "read_lines_stream",
     "start_current_profiles",

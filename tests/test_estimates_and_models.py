@@ -3,7 +3,9 @@ the driver, and learned models against their baselines."""
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -110,6 +112,15 @@ def test_similar_pairs_against_brute_force(spark):
     assert got == {("1", "2"): 0.8, ("3", "4"): 1.0}
 
 
+def test_people_of_a_common_career_all_meet(spark):
+    # Made-up careers: ids alternate between two careers that share 4 of 5 titles.
+    rows = [(f"{i:02}", t) for i in range(12) for t in ("abcde" if i % 2 else "abcd")]
+    pairs = similarity.similar_career_pairs(spark.createDataFrame(rows, "id string, title string")).collect()
+    assert len(pairs) == 66
+    assert {(r.id_a, r.id_b): r.jaccard for r in pairs} == {
+        (f"{a:02}", f"{b:02}"): 1.0 if (b - a) % 2 == 0 else 0.8 for b in range(12) for a in range(b)}
+
+
 def test_similar_pairs_recall_on_tables(spark, sf001):
     jobs = jq.jobs(spark, sf001, ["title"])
     sets = {r.id: set(r.titles) for r in similarity.title_sets(jobs).collect()}
@@ -131,7 +142,8 @@ def test_salary_model_beats_title_median(spark, sf001):
 
 def test_next_title_model_outputs(spark, sf001):
     row = mq.next_title_report(spark, sf001).first()
-    assert row.n_holdout > 0 and row.model_accuracy >= 0
+    # The tables' moves carry little signal, so the model may only tie.
+    assert row.n_holdout > 0 and row.model_accuracy >= 0.95 * row.baseline_accuracy > 0
     preds = mq.next_title_model(spark, sf001)
     assert preds.columns == ["id", "current_title", "predicted_title", "probability"]
     assert preds.count() > 0
@@ -150,3 +162,31 @@ def test_resolution_groups_same_id_variants(spark):
     ])
     got = {r.id: r.person for r in resolve_people(profiles).collect()}
     assert got["x1"] == got["x2"] != got["x3"]
+
+
+def test_resolution_matches_all_pairs(spark):
+    from careerlens.operators import resolution
+    from tests.rows import job, profiles_df
+
+    # Made-up records: few names and jobs, so that tokens are shared widely.
+    rng = random.Random(11)
+    rows = [(str(i), rng.choice(["Ann", "An", "Bob", "ann ", None]), rng.choice(["Lee", "Roe"]),
+             [job(rng.choice("tuvw"), start=f"20{rng.randrange(10, 15)}-01-01") for _ in range(rng.randrange(1, 9))])
+            for i in range(90)]
+    records = resolution.record_keys(profiles_df(spark, rows))
+    held = defaultdict(set)
+    for r in resolution.record_tokens(records).collect():
+        held[r.rec].add(r.token)
+    first = {r.rec: (r.firstName or "").strip().lower() for r in resolution.record_names(records).collect()}
+    edges = []
+    for a, b in itertools.combinations(sorted(held), 2):
+        shared, fewer = len(held[a] & held[b]), min(len(held[a]), len(held[b]))
+        names = first[a] and first[b] and (first[a].startswith(first[b]) or first[b].startswith(first[a]))
+        if names and shared >= 2 and 2 * shared >= fewer:
+            edges.append((a, b))
+    group = {rec: rec for rec in first}
+    for _ in first:
+        for a, b in edges:
+            group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group.values())) < len(group) - 10
+    assert {r.rec: r.person for r in resolution.resolve_people(profiles_df(spark, rows)).collect()} == group
