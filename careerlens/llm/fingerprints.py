@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlens.llm.tables import load_documents
+from careerlens.llm.tables import load_documents, staged
 
 TOKEN = r"[^\x20\x09-\x0D]{1,12}"
 TOKENS_PER_KMER = 3
@@ -91,25 +91,37 @@ def likeness(one: str, other: str) -> Column:
     return F.when(buckets > 0, agree / buckets).otherwise(1.0)
 
 
+def _part(first: Column, last: Column, rows: Column) -> Column:
+    """Start of the part that holds ``doc_id``, when the ids from ``first`` to
+    ``last`` are cut to equal widths, about half a block of documents each."""
+    width = F.floor((last - first) / F.ceil(rows * 2 / NEIGHBOURS)) + 1
+    return F.col("doc_id") - F.pmod(F.col("doc_id") - first, width)
+
+
 def in_neighbour_blocks(docs: DataFrame) -> DataFrame:
     """Add ``block``, and a ``copy`` of the document that follows each block.
 
-    Ids are cut into blocks of about ``NEIGHBOURS`` documents by a histogram of
-    65,536 cells.  A block's last document is followed by the first of the next
-    block, and the last of all by the first of all, so blocks can be put in
-    order on their own and no task sees all documents.
+    A block is a range of ids with at most ``NEIGHBOURS`` documents: crowded
+    ranges are cut again between their own least and greatest id, so gaps and
+    clusters of ids make no large block.  A block's last document is followed by the
+    first of the next block, and the last of all by the first of all, so blocks can
+    be put in order on their own.  Only the blocks' first ids are sorted together.
     """
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = ((high - low) // 65536 + 1) if rows else 1
-    cell = F.floor((F.col("doc_id") - F.lit(low or 0)) / width).cast("int")
-    in_order = Window.orderBy("cell")  # over at most 65,536 cells
-    cells = docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"))
-    cells = cells.withColumn("block", F.floor((F.sum("n").over(in_order) - F.col("n")) / NEIGHBOURS))
-    blocks = cells.groupBy("block").agg(F.min("first_id").alias("first_id"))
-    heads = blocks.select("first_id", F.coalesce(
-        F.lag("block").over(Window.orderBy("block")), F.max("block").over(Window.partitionBy())).alias("block"))
-    placed = docs.withColumn("cell", cell).join(F.broadcast(cells.select("cell", "block")), "cell").drop("cell")
-    copies = docs.join(F.broadcast(heads), docs["doc_id"] == F.col("first_id")).drop("first_id")
+    # Documents without an id are not in order; their texts spread them.
+    placed = docs.withColumn("block", F.coalesce(
+        _part(F.lit(low or 0), F.lit(high or 0), F.lit(max(rows, 1))), F.xxhash64("text")))
+    while True:
+        ranges = staged(placed.groupBy("block").agg(
+            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("doc_id").alias("n")), "id-ranges")
+        crowded = ranges.filter((F.col("n") > NEIGHBOURS) & (F.col("first_id") < F.col("last_id")))
+        if crowded.isEmpty():
+            break
+        placed = placed.join(crowded, "block", "left").select(*docs.columns, F.coalesce(
+            _part(F.col("first_id"), F.col("last_id"), F.col("n")), "block").alias("block"))
+    heads = staged(ranges.filter("n > 0").select(F.col("first_id"), F.coalesce(
+        F.lag("block").over(Window.orderBy("first_id")), F.max("block").over(Window.partitionBy())).alias("block")), "heads")
+    copies = docs.join(heads, docs["doc_id"] == F.col("first_id")).drop("first_id")
     return placed.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)))
 
 
@@ -119,11 +131,16 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The edited text has its last quarter replaced by the beginning of the next
     document.  ``near_edited`` and ``near_next`` are the likeness, 0 to 1, of
     the document's fingerprint to the edited text's and the next document's.
+
+    Documents with the same id follow each other by text.  One without an id is
+    followed by an empty text.  An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    follows = Window.partitionBy("block").orderBy("copy", "doc_id")
-    pairs = add_signature(in_neighbour_blocks(texts), "text", "codes").select(
-        "*", *[F.lead(c).over(follows).alias(f"next_{c}") for c in ("text", "codes")]).filter(~F.col("copy"))
+    follows = Window.partitionBy("block").orderBy("copy", "doc_id", "text")
+    none = {"text": F.lit(""), "codes": F.array().cast("array<string>")}
+    pairs = add_signature(in_neighbour_blocks(texts), "text", "codes").select("*", *[
+        F.when(F.col("doc_id").isNull(), empty).otherwise(F.lead(c).over(follows)).alias(f"next_{c}")
+        for c, empty in none.items()]).filter(~F.col("copy"))
     n_chars = F.length("text")
     quarter = F.floor(n_chars / 4).cast("int")
     edited = pairs.select(
