@@ -34,7 +34,7 @@ HASH_SEED = 42
 #: Fingerprints of a group that are joined at once.
 BLOCK = 2048
 #: Node pairs that a task follows at once.
-PAIRS_AT_ONCE = 250_000
+PAIRS_AT_ONCE = 30_000
 #: Fingerprints whose groups a task joins at once.
 PRINTS_AT_ONCE = 100_000
 
@@ -74,13 +74,18 @@ def add_fingerprints(docs: DataFrame, shingle_words: int, output: str) -> DataFr
     return docs.withColumn(output, fingerprint("text"))
 
 
-def follow_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def follow_tries(values: np.ndarray, groups: np.ndarray, max_bits: int,
+                 label: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all linked pairs inside each group, some at a time.
 
     ``values`` are distinct within a group and sorted by (group, value);
     ``groups`` holds where each group starts, and the end.  Node pairs are
     followed down in parts of at most ``PAIRS_AT_ONCE``, so memory is bounded
     even if all of a group is near.
+
+    If only connections matter, ``label`` holds what each position is known to
+    be connected to, and the caller updates it in place after each part.  Node
+    pairs that are connected whole are then left out with all that lies below.
     """
     starts, ends = groups[:-1], groups[1:]
     waiting = [(63, (starts, ends, starts, ends, np.zeros(len(starts), dtype=np.int8)))]
@@ -89,6 +94,11 @@ def follow_tries(values: np.ndarray, groups: np.ndarray, max_bits: int) -> Itera
         if len(pairs[0]) > PAIRS_AT_ONCE:
             waiting.append((bit, tuple(x[PAIRS_AT_ONCE:] for x in pairs)))
             pairs = tuple(x[:PAIRS_AT_ONCE] for x in pairs)
+        if label is not None:
+            changes = np.cumsum(np.diff(label, prepend=label[:1]) != 0)
+            a0, a1, b0, b1, _ = pairs
+            apart = (label[a0] != label[b0]) | (changes[a0] != changes[a1 - 1]) | (changes[b0] != changes[b1 - 1])
+            pairs = tuple(x[apart] for x in pairs)
         a0, a1, b0, b1, wrong = pairs
         same = a0 == b0
         if bit < 0:
@@ -150,10 +160,10 @@ def _links_of_groups(rows: pd.DataFrame, max_bits: int) -> Iterator[pd.DataFrame
         own = np.flatnonzero(part == p)
         first, end = starts[own[0]], starts[own[-1] + 1]
         label = np.arange(end - first)
-        for left, right in follow_tries(values[first:end], starts[own[0]: own[-1] + 2] - first, max_bits):
+        for left, right in follow_tries(values[first:end], starts[own[0]: own[-1] + 2] - first, max_bits, label):
             # What is connected so far counts as links too.
             known = np.flatnonzero(label != np.arange(len(label)))
-            label = least_connected(len(label), np.concatenate([known, left]), np.concatenate([label[known], right]))
+            label[:] = least_connected(len(label), np.concatenate([known, left]), np.concatenate([label[known], right]))
         linked = np.flatnonzero(label != np.arange(end - first))
         if len(linked):
             yield pd.DataFrame({"src": owner[first + linked], "dst": owner[first + label[linked]]})

@@ -320,6 +320,19 @@ def test_tries_are_followed_in_bounded_parts(monkeypatch):
     assert set(zip(*map(np.ndarray.tolist, whole))) == set(zip(*map(np.ndarray.tolist, parts))) and len(whole[0]) == len(parts[0])
 
 
+@pytest.mark.parametrize("at_once", [1, 20, 30_000])
+def test_leaving_out_connected_pairs_keeps_every_connection(monkeypatch, at_once):
+    monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", at_once)
+    pick = random.Random(5)
+    values = sorted({1 << a | 1 << b for a in range(12) for b in range(12)} | {pick.getrandbits(64) for _ in range(30)})
+    rows = pd.DataFrame({"fp": np.array(values, dtype=np.uint64).view(np.int64), "owner": range(len(values)), "key": 1, "pair": 0})
+    links = pd.concat(simhash._links_of_groups(rows, 4))
+    group = simhash.least_connected(len(values), links["src"].to_numpy(), links["dst"].to_numpy())
+    whole = simhash.least_connected(len(values), *simhash.join_tries(
+        np.array(values, dtype=np.uint64), np.array([0, len(values)]), 4))
+    assert group.tolist() == whole.tolist() and len(links) < len(values)
+
+
 def test_trees_find_what_strict_patterns_miss(spark):
     # Numbers and addresses are made up for the test.
     pick = random.Random(12)
