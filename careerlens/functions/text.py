@@ -20,13 +20,13 @@ def is_blank(c: str | Column) -> Column:
     return c.isNotNull() & c.rlike(_UNICODE_SPACE + r"^\s*$")
 
 
-def normalize_title(c: str | Column = "title") -> Column:
-    """Title folded for variant detection.
+def tidy_title(c: str | Column = "title") -> Column:
+    """Title without leading and trailing white space and with each inner run
+    of it made one space.  Null stays null."""
+    collapsed = F.regexp_replace(_col(c), _UNICODE_SPACE + r"\s+", " ")
+    return F.regexp_replace(collapsed, r"^ | $", "")
 
-    Leading and trailing white space removed, inner runs of white space made
-    one space, then lower-cased.  Null stays null.
-    """
-    c = _col(c)
-    collapsed = F.regexp_replace(c, _UNICODE_SPACE + r"\s+", " ")
-    trimmed = F.regexp_replace(collapsed, r"^ | $", "")
-    return F.lower(trimmed)
+
+def normalize_title(c: str | Column = "title") -> Column:
+    """Title folded for variant detection: tidied, then lower-cased.  Null stays null."""
+    return F.lower(tidy_title(c))
