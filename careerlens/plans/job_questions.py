@@ -15,6 +15,7 @@ from careerlens.operators import flatten as fl
 from careerlens.operators import history as hi
 from careerlens.operators import popularity as pop
 from careerlens.operators import salary as sal
+from careerlens.operators.careers import number_people
 from careerlens.plans.sql_common import JOBS_CTE, NEXT_PAIRS_CTE
 from careerlens.sources.tables import load_profiles
 
@@ -371,11 +372,12 @@ FROM pairs"""
 
 def title_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often people move from one title to another."""
-    return hi.title_transitions(jobs(spark, tables_dir, ["title", "fromDate"]))
+    people = number_people(load_profiles(spark, tables_dir))
+    return hi.title_transitions(fl.flatten_jobs(people, ["title", "fromDate"]))
 
 
 TITLE_TRANSITIONS_SQL = NEXT_PAIRS_CTE + """SELECT from_title, to_title, count(*) AS n_moves,
-       count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS n_people
+       count(DISTINCT row(id, record)) AS n_people
 FROM pairs WHERE from_title IS NOT NULL AND to_title IS NOT NULL
 GROUP BY from_title, to_title"""
 
