@@ -362,7 +362,8 @@ FROM years y"""
 
 def salary_change_between_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary change from each job to the person's next job(s)."""
-    return hi.salary_change_between_jobs(jobs(spark, tables_dir, ["title", "salary", "fromDate"]))
+    people = number_people(load_profiles(spark, tables_dir))
+    return hi.salary_change_between_jobs(fl.flatten_jobs(people, ["title", "salary", "fromDate"]))
 
 
 SALARY_CHANGE_BETWEEN_JOBS_SQL = NEXT_PAIRS_CTE + """SELECT id, from_title, to_title, from_date, to_date,
