@@ -32,7 +32,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_e
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be in [0, 1): {damping}")
     ensure_checkpoint_dir(edges.sparkSession)
-    agg_edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
+    agg_edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w")).checkpoint()
     out_w = agg_edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     probs = agg_edges.join(out_w, "src").select(
         "src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p")).checkpoint()
