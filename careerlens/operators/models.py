@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.operators.history import of_known_people, weighted_moves
+from careerlens.session import ensure_checkpoint_dir
 
 MIN_SALARY = 1_000
 MAX_SALARY = 10_000_000
@@ -186,13 +187,16 @@ def fit_next_title(jobs: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tup
     always predicting the most common move target.
 
     The smoothing strength is chosen on a validation split of the training
-    people (a second, independent hash of the id).
+    people (a second, independent hash of the id).  Moves are counted once per
+    part of the people; all tables are made from these counts.
     """
-    moves = title_moves(of_known_people(jobs))
-    train = moves.filter(~in_holdout("id", holdout_share))
-    test = moves.filter(in_holdout("id", holdout_share))
-    inner = train.filter(~in_holdout("id", holdout_share, salt="validation"))
-    valid = train.filter(in_holdout("id", holdout_share, salt="validation"))
+    ensure_checkpoint_dir(jobs.sparkSession)
+    moves = title_moves(of_known_people(jobs)).groupBy(
+        "from_title", "to_title", in_holdout("id", holdout_share).alias("test"),
+        in_holdout("id", holdout_share, salt="validation").alias("valid"),
+    ).agg(F.sum("n").alias("n")).checkpoint()
+    train, test = moves.filter("not test"), moves.filter("test")
+    inner, valid = train.filter("not valid"), train.filter("valid")
     inner_top = _top_target(inner)
     best = max(
         SMOOTHING_GRID,
