@@ -190,3 +190,10 @@ def test_resolution_matches_all_pairs(spark):
             group[a] = group[b] = min(group[a], group[b])
     assert len(set(group.values())) < len(group) - 10
     assert {r.rec: r.person for r in resolution.resolve_people(profiles_df(spark, rows)).collect()} == group
+
+
+def test_small_sets_only_meet_those_one_title_apart(spark):
+    # Made-up careers: b lacks one title of a, c swaps one for another, d shares all but two.
+    sets = spark.createDataFrame([("a", [*"stuvw"]), ("b", [*"stuv"]), ("c", [*"stuvx"]), ("d", [*"stu"])],
+                                 "id string, titles array<string>")
+    assert sorted(tuple(r) for r in similarity.one_title_apart(sets, 0.8).collect()) == [("a", "b"), ("b", "c")]
