@@ -119,3 +119,14 @@ def test_nest_round_trip(spark):
     assert [j.title for j in rec.profile.jobHistory] == ["v", "v", "t", "u"]
     back = Counter(tuple(r) for r in fl.flatten_jobs(nested).collect())
     assert back == Counter(tuple(r) for r in jobs.collect())
+
+
+def test_records_keep_only_their_greatest_jobs(spark):
+    from careerlens.operators.flatten import flatten_jobs, keep_greatest
+    from tests.rows import job, profiles_df
+
+    profiles = profiles_df(spark, [
+        ("1", "A", "X", [job("a", salary=1), job("b", salary=5), job("c", salary=5), job("d"), None]),
+        ("2", "B", "Y", [job("e"), None]), ("3", "C", "Z", None), ("4", None)])
+    kept = [(r.id, r.title) for r in flatten_jobs(keep_greatest(profiles, "salary")).collect()]
+    assert kept == [("1", "b"), ("1", "c"), ("2", "e"), ("2", None)]
