@@ -73,3 +73,9 @@ def test_refresh_that_empties_a_year_leaves_other_years_alone(spark, scratch):
         intake.refresh_best_paid(spark, path, new, spark.createDataFrame([("1",)], "id string"))
         assert sorted((r.id, r.year) for r in read_by_year(spark, path).collect()) == [("1", 2011), ("2", 2012)]
     assert {f: os.stat(f"{path}/year=2012/{f}").st_mtime_ns for f in os.listdir(f"{path}/year=2012")} == before
+
+
+def test_tokens_of_one_record_are_dropped(spark):
+    tokens = spark.createDataFrame([("a", 2, "x"), ("a", 2, "y"), ("b", 1, "x"), ("c", 1, "z"), ("c", 1, "z")],
+                                   "rec string, n int, token string")
+    assert sorted(tuple(r) for r in resolution.shared_tokens(tokens).collect()) == [("a", 2, "x"), ("b", 1, "x")]
