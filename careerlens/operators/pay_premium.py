@@ -28,7 +28,7 @@ def person_titles(profiles: DataFrame, least: int = 1_000, most: int = 10_000_00
     person's means in total (``year``, ``pay``), and the person's squares and products of both."""
     jobs = number_people(profiles).select(*PERSON, F.inline("profile.jobHistory")).filter(
         F.col("title").isNotNull() & F.col("fromDate").isNotNull() & F.col("salary").between(least, most)).select(
-        *PERSON, "title", (F.year("fromDate") - BASE_YEAR).cast("double").alias("x"), F.ln("salary").alias("y"))
+        *PERSON, "title", (F.year("fromDate") - BASE_YEAR).cast("double").alias("x"), F.ln("salary").alias("y")).repartition(*PERSON)
     cells = jobs.groupBy(*PERSON, "title").agg(
         F.count("*").alias("n"), *[F.sum(c).alias(c) for c in ("x", "y")],
         F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.col("y")).alias("xy"))
@@ -49,14 +49,17 @@ def title_links(held: DataFrame) -> DataFrame:
     few = held.filter(F.col("n_titles").between(2, MOST_PAIRED)).groupBy(*PERSON, "all_n").agg(
         F.collect_list(F.struct(title.alias("node"), "n")).alias("held"))
     pairs = few.select("all_n", "held", F.explode("held").alias("a")).select("all_n", "a", F.explode("held").alias("b")).filter(
-        "a.node <> b.node").select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"),
+        "a.node < b.node").select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"),
                                    (F.col("a.n") * F.col("b.n") / F.col("all_n")).alias("weight"))
     person = F.concat(F.lit("person "), F.col("record").cast("string"), F.lit(" "), F.coalesce("id", F.lit("")))
     many = held.filter(F.col("n_titles") > MOST_PAIRED)
     stars = many.select(F.explode(F.array(
         F.struct(title.alias("src"), person.alias("dst")), F.struct(person.alias("src"), title.alias("dst")))).alias("link"),
         F.col("n").cast("double").alias("weight")).select("link.*", "weight")
-    return pairs.union(stars).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # Pairs are summed in one direction and turned round afterwards, when they are few.
+    summed = pairs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).select("weight", F.explode(F.array(
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("link"))
+    return summed.select("link.*", "weight").union(stars)
 
 
 def _dot(a: Column, b: Column) -> Column:

@@ -60,3 +60,11 @@ def test_years_that_titles_explain_give_no_growth(spark):
     got = {r.title: r.premium for r in pay_premium.title_pay_premium(profiles_df(spark, rows)).collect()}
     assert got["Y"] / got["X"] == pytest.approx(2, rel=1e-6)
     assert pay_premium.title_pay_premium(profiles_df(spark, [("a", None)])).count() == 0
+
+
+def test_jobs_are_shuffled_once_by_person(spark, sf0001):
+    from careerlens.operators.pay_premium import person_titles
+    from careerlens.sources.tables import load_profiles
+    from tests.test_plans import plan
+
+    assert plan(person_titles(load_profiles(spark, sf0001))).count("Exchange") == 1
