@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.operators.history import of_known_people, weighted_moves
-from careerlens.session import ensure_checkpoint_dir
+from careerlens.session import ensure_checkpoint_dir, fresh_path
 
 MIN_SALARY = 1_000
 MAX_SALARY = 10_000_000
@@ -44,9 +44,14 @@ def salary_features(profiles: DataFrame) -> DataFrame:
     with no shuffle.
     """
     hist = F.col("profile.jobHistory")
-    rows = profiles.select("id", hist.alias("hist"), F.posexplode(hist).alias("pos", "job")).filter(
+    # Sorted once for each record, missing dates first: a job's place is then a plain lookup.
+    starts = F.sort_array(hist["fromDate"])
+    rows = profiles.select(
+        "id", hist.alias("hist"), F.size(hist).alias("n_hist"), starts.alias("starts"),
+        F.array_position(starts, F.array_min(starts)).alias("first_start"),
+    ).select("id", "n_hist", "starts", "first_start", F.posexplode("hist").alias("pos", "job")).filter(
         F.col("job").isNotNull())
-    earlier = F.size(F.filter("hist", lambda x: x["fromDate"] < F.col("job.fromDate")))
+    earlier = F.array_position("starts", F.col("job.fromDate")) - F.col("first_start")
     return rows.select(
         "id",
         F.col("job.title").alias("title"),
@@ -54,7 +59,7 @@ def salary_features(profiles: DataFrame) -> DataFrame:
         F.col("job.salary").alias("salary"),
         F.col("job.fromDate").alias("fromDate"),
         F.col("pos").cast("double").alias("pos"),
-        F.size("hist").cast("double").alias("n_hist"),
+        F.col("n_hist").cast("double").alias("n_hist"),
         F.when(F.col("job.fromDate").isNull(), F.lit(-1.0)).otherwise(earlier.cast("double")).alias("n_earlier"),
         F.coalesce(F.year("job.fromDate"), F.lit(2000)).cast("double").alias("year"),
         F.col("job.fromDate").isNull().cast("double").alias("no_date"),
@@ -109,7 +114,15 @@ def fit_salary_model(features: DataFrame, holdout_share: float = HOLDOUT_SHARE)
     labelled = _trainable(features).withColumn("log_salary", F.log(F.col("salary").cast("double")))
     train = labelled.filter(~in_holdout("id", holdout_share))
     test = labelled.filter(in_holdout("id", holdout_share))
-    model = salary_pipeline().fit(train)
+    *encoders, regression = salary_pipeline().getStages()
+    # Fitting reads its rows several times, so they are encoded once and kept.  The assembler
+    # names every hashed feature; without these names the tasks of each step stay small.
+    encoded = PipelineModel(encoders).transform(train).select(
+        "title_key", "salary", "log_salary", F.col("features").alias("features", metadata={}))
+    path = fresh_path(features.sparkSession, "salary-training")
+    encoded.write.parquet(path)
+    train = features.sparkSession.read.schema(encoded.schema).parquet(path)
+    model = PipelineModel([*encoders, regression.fit(train)])
     scored = model.transform(test).withColumn("predicted_salary", F.exp("log_pred"))
     title_median = train.groupBy("title_key").agg(F.percentile_approx("salary", 0.5, 10_000).alias("med"))
     overall = train.agg(F.percentile_approx("salary", 0.5, 10_000).alias("m")).select("m").scalar()

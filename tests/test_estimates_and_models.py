@@ -140,6 +140,37 @@ def test_salary_model_beats_title_median(spark, sf001):
     assert pred and all(r.predicted_salary > 0 for r in pred)
 
 
+def test_salary_model_computes_features_once(spark):
+    from pyspark.sql import functions as F
+
+    from careerlens.operators import models
+    from tests.rows import job, profiles_df
+
+    people = profiles_df(spark, [(f"p{i}", "A", "B", [job("Cook", start="2001-01-01", salary=20_000 + 100 * i),
+                                                      job("Chef", start="2005-01-01", salary=40_000 + 100 * i)])
+                                 for i in range(60)])
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(year):
+        computed.add(1)
+        return year
+
+    features = models.salary_features(people)
+    models.fit_salary_model(features.withColumn("year", counted("year")))
+    assert 0 < computed.value <= features.count()
+
+
+def test_place_among_earlier_jobs_skips_missing_dates(spark):
+    from careerlens.operators import models
+    from tests.rows import job, profiles_df
+
+    history = [job("C", start="2005-01-01"), job("A", start=None), None, job("B", start="2001-01-01"), job("D", start="2005-01-01")]
+    rows = models.salary_features(profiles_df(spark, [("p", "A", "B", history)])).collect()
+    assert {r.title: (r.pos, r.n_hist, r.n_earlier) for r in rows} == {
+        "C": (0, 5, 1), "A": (1, 5, -1), "B": (3, 5, 0), "D": (4, 5, 1)}
+
+
 def test_next_title_model_outputs(spark, sf001):
     row = mq.next_title_report(spark, sf001).first()
     # The tables' moves carry little signal, so the model may only tie.
