@@ -68,19 +68,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, tol
     """
     total = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep_share
     weighed = cells.withColumn("weight", F.col("tokens") * F.lit(float(keep_share)))
+    target_of = {dimension: unused_name(cells, "target") for dimension in targets}
+    for dimension, shares in targets.items():
+        weighed = weighed.join(shares.withColumnRenamed("target", target_of[dimension]), dimension, "left")
+    weighed = staged(weighed, "raked-cells")
     moved = float("inf")
     while total and moved >= tolerance * total:
         weighed = weighed.withColumn("before", F.col("weight"))
-        for dimension, shares in targets.items():
+        for dimension, target in target_of.items():
             sums = weighed.groupBy(dimension).agg(F.sum("weight").alias("sum"))
-            factor = sums.join(shares, dimension, "left").select(
-                dimension, F.coalesce(F.col("target") * total / F.nullif("sum", F.lit(0.0)), F.lit(0.0)).alias("f"))
-            weighed = weighed.join(factor, dimension).withColumn(
-                "weight", F.least(F.col("weight") * F.col("f"), F.col("tokens"))).drop("f")
-        weighed = staged(weighed, "raked-cells")
+            factor = F.coalesce(F.col(target) * total / F.nullif("sum", F.lit(0.0)), F.lit(0.0))
+            # Each step reads the cells twice, so without a copy the plan would double with every dimension.
+            weighed = staged(weighed.join(sums, dimension).withColumn(
+                "weight", F.least(F.col("weight") * factor, F.col("tokens"))).drop("sum"), "raked-cells")
         moved = weighed.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
         weighed = weighed.drop("before")
-    return weighed
+    return weighed.drop(*target_of.values())
 
 
 def mix_documents(docs: DataFrame, keep_share: float = 0.7, power: float = 0.7, seed: int = 17,

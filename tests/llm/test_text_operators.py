@@ -225,6 +225,24 @@ def test_raking_goes_on_while_weights_move(spark):
         assert row.weight == pytest.approx(weights[row.a, row.b], abs=0.005 * total)
 
 
+def test_raking_steps_read_the_cells_at_most_twice(spark, monkeypatch):
+    cells = spark.createDataFrame([(a, b, c, 10.0 + len(a + b)) for a in ("x", "yy") for b in ("p", "qqq") for c in "mn"],
+                                  "source string, lang string, topic string, tokens double")
+    targets = {d: mixing.given_targets(spark, d, w) for d, w in
+               {"source": {"x": 1, "yy": 2}, "lang": {"p": 1, "qqq": 1}, "topic": {"m": 1, "n": 1}}.items()}
+    reads, write = [], mixing.staged
+
+    def counted(df, label):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        reads.append(plan.count("Relation ["))
+        return write(df, label)
+
+    monkeypatch.setattr(mixing, "staged", counted)
+    cells = write(cells, "cells")
+    assert mixing.rake(cells, targets, 0.5).count() == 8
+    assert reads and max(reads) <= 2
+
+
 def test_page_text_leaves_the_template_out(spark):
     pages = [(i, f"https://news.example.com/{i}",
               f"<html><head><title>t</title></head><body><nav><ul><li>Home</ul></nav><div>Always here</div><div class=story>"
