@@ -98,6 +98,23 @@ def test_hot_anchors_are_split_without_loss(spark, docs, monkeypatch):
     assert {tuple(r) for r in repeats.remove_repeats(docs, 120).select("doc_id", "n_removed").collect()} == whole
 
 
+def test_copies_of_one_passage_are_dealt_over_several_tasks(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARE", 20)
+    held = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in held}
+    passage = texts[4].replace("ü", "u")[:120]
+    copies = _documents(spark, [passage] * 400 + [f"{passage} and on"])
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        spans = repeats.repeated_spans(copies, 120).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.doc_id for r in spans} == set(range(401))
+    assert max(Counter(r.task for r in spans).values()) < 0.5 * len(spans)
+
+
 def test_trie_join_finds_every_near_pair():
     pick = random.Random(2)
     centres = [pick.getrandbits(64) for _ in range(4)]
